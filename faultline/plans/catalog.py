@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.plans import incidents, reliability
+from faultline.plans import dashboards, incidents, reliability
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -16,5 +16,5 @@ def _register(module) -> None:
         QUERIES[name] = getattr(module, name)
 
 
-for _m in (incidents, reliability):
+for _m in (incidents, reliability, dashboards):
     _register(_m)
