@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.plans import commerce, dashboards, incidents, operations, reliability
+from faultline.plans import commerce, dashboards, incidents, operations, reliability, tools
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -16,5 +16,5 @@ def _register(module) -> None:
         QUERIES[name] = getattr(module, name)
 
 
-for _m in (incidents, reliability, dashboards, commerce, operations):
+for _m in (incidents, reliability, dashboards, commerce, operations, tools):
     _register(_m)
