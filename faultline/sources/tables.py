@@ -44,6 +44,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A glob naming exactly table ``name``, usable by the file stream source.
+
+    The stream source accepts folders or globs; this form works whether the
+    table is a folder of part files or a single Parquet file.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily read table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
