@@ -45,10 +45,10 @@ def dead_letter_schema(spark: SparkSession) -> T.StructType:
 def process_batch(batch: DataFrame, batch_id: int, tables: IngestTables, waits=RETRY_WAITS) -> None:
     """Validate one micro-batch and write its valid rows, dead letters and counts."""
     started = time.monotonic()
-    validated = val.validate(batch).persist()
+    validated = val.route(val.validate(batch)).persist()
     try:
-        write_batch(val.land_valid(validated), tables.landed, batch_id, waits)
-        write_batch(val.dead_letter_rows(validated), tables.dead_letter, batch_id, waits)
+        write_batch(val.landed_rows(validated), tables.landed, batch_id, waits)
+        write_batch(val.dead_letters(validated), tables.dead_letter, batch_id, waits)
         counts = validated.agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid"))
         elapsed = max(time.monotonic() - started, 1e-9)
         log = counts.select("total", "valid", (F.col("total") - F.col("valid")).alias("invalid"),
