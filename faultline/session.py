@@ -3,18 +3,17 @@
 Every operator in this package works with any SparkSession; the settings
 here are the ones the library is tuned for (UTC session zone, adaptive
 execution with skew handling, no web UI). ``work_dir`` hands out fresh
-folders for jobs that must write (streams, incremental refreshes); it uses
-the cluster's shared ``spark.checkpoint.dir`` and only falls back to a
-local folder when the session names none (local runs and tests).
+folders for jobs that must write (streams, incremental refreshes) under the
+cluster's shared ``spark.checkpoint.dir``. Only a session that runs in one
+process may leave that unset; it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TUNED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,23 +51,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
-    checkpoint dir). Only when neither is set does it create a local folder
-    and register it, which is what local runs and tests need.
+    checkpoint dir). A session with executors on other machines must name
+    one, as they do not see this machine's disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="faultline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never reused folder under the checkpoint root."""
+    """A fresh, never reused folder under the checkpoint root, created through Spark's file system layer."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jvm_path)
     return path
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back.
+
+    For results that several later steps read: they are computed once, and a
+    lost executor does not cause a recomputation.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
