@@ -28,6 +28,8 @@ TUNED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "faultline",
                   shuffle_partitions: int | None = None,
@@ -78,8 +80,15 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint root and read it back.
 
     For results that several later steps read: they are computed once, and a
-    lost executor does not cause a recomputation.
+    lost executor does not cause a recomputation. The shuffle files behind
+    them are freed as soon as the table is written.
     """
-    path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/table"
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
