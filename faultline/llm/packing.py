@@ -19,6 +19,7 @@ ids are packed as often as they occur.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -32,34 +33,55 @@ from pyspark.sql import functions as F
 from faultline.llm.numbering import number_rows
 from faultline.llm.text import as_bytes
 
-#: Distinct words whose ids a task keeps; about 150 MB.
-CACHED_WORDS = 750_000
+#: Distinct words whose ids a task keeps; about 250 MB.
+CACHED_WORDS = 1_200_000
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that splits at white space, each distinct word encoded once.
+#: Words of these letters are one token run each, whatever stands around them.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level vocabularies write bytes as characters: printable ones of Latin-1 as they are, the others from U+0100 on.
+_OTHERS = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_OTHERS)}
+PROBES = ("the", "Hello", "tokenization", "Ñandú", "straße", "Écoutée")
 
-    Equal to encoding the text at once if the tokenizer never joins
-    characters across ASCII white space and drops the white space itself.
+
+class WordTokenizer(dict):
+    """The token ids of words (runs without ASCII white space), encoded when first asked for.
+
+    Joined, they equal the ids of the whole text if the tokenizer drops white
+    space and joins nothing across it. Ids are little-endian 32-bit integers.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids as little-endian 32-bit integers."""
-        split = [text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list({word for words in split for word in words})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.tokenizer = Tokenizer.from_file(path)
+        # The model alone is faster, if it takes lower-case words in byte characters.
+        self.by_model = all(self._model_ids(w) == self._ids(w) for w in PROBES)
+
+    def _ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _model_ids(self, word: str) -> list[int]:
+        written = word.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in self.tokenizer.model.tokenize(written)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        core = word.rstrip(b".,")
+        text = core.decode()
+        if self.by_model and LETTERS.fullmatch(text):
+            ids = np.array(self._model_ids(text), "<u4").tobytes()
+            found = ids + self[word[len(core):]] if len(core) < len(word) else ids
+        else:
+            found = np.array(self._ids(word.decode()), "<u4").tobytes()
+        self[word] = found
+        return found
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -68,14 +90,14 @@ _tokenizers: dict[str, WordTokenizer] = {}
 def tokenize_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """A row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and the ``ids`` themselves."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.setdefault(tokenizer_path, None) or WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizers.get(tokenizer_path) if tokenizer_path in _tokenizers else WordTokenizer(tokenizer_path)
         _tokenizers[tokenizer_path] = tokenizer  # tasks that reuse this process find it
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 rows, pieces, ids = [], [], []
-                for row, tokens in enumerate(tokenizer.encode(as_bytes(part.column(1)))):
+                for row, tokens in enumerate(map(tokenizer.encode, as_bytes(part.column(1)))):
                     tokens += end
                     for piece, start in enumerate(range(0, len(tokens), size)):
                         rows.append(row)
