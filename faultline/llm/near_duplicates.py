@@ -36,7 +36,7 @@ from faultline.llm.components import connected_components
 from faultline.llm.text import TEXT_HASH, as_bytes, chunks, in_any, text_hash, window_hashes, word_hashes
 from faultline.session import stash
 
-COUNT_CELLS, CELLS_PER_ROW = 1 << 20, 1 << 16
+COUNT_CELLS, CELLS_PER_ROW = 1 << 22, 1 << 16
 SKETCH_BITS = 1024
 #: Signatures of frequent shingles are dealt to so many tasks; blocks hold about so many documents.
 SALTS, BLOCK_ROWS = 16, 2048
@@ -59,15 +59,26 @@ def prefix_lengths(n: int, percent: int) -> tuple[int, int]:
     return n + (-percent * n // 100) + 1, 2 * (100 - percent) * n // 100 + 2
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    """For each of ``SKETCH_BITS`` cells, whether an odd number of shingles falls in it.
+def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """For each of ``bits`` cells, whether an odd number of shingles falls in it.
 
     Two sketches differ in no more bits than the sets in elements.
     """
-    cells = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+    cells = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((cells & 1).astype(np.uint8)).tobytes()
 
 
+def _fine_sketch(shingles: np.ndarray) -> bytes:
+    """A sketch with two to four cells for each shingle."""
+    return _sketch(shingles, max(SKETCH_BITS, 1 << (2 * len(shingles)).bit_length()))
+
+
+def _fine_difference(one: bytes, other: bytes) -> int:
+    """In how many bits two fine sketches differ, the longer one folded to the length of the other."""
+    a, b = (np.frombuffer(s, np.uint64) for s in sorted((one, other), key=len))
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+
+
 def _describe_sets(size: int):
     """A row per document with the measures of its set; at the end of a task, rows with its counts of shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +118,12 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_cells(described: DataFrame) -> np.ndarray:
-    """Which cells of the count table stand out from chance: six standard deviations above the mean."""
+    """Which cells of the count table stand out from chance: four standard deviations above the mean."""
     rows = described.where("cells is not null").select("cells", "sketch").repartition("cells").mapInArrow(_add_counts, "cells int, sketch binary").collect()
     counts = np.zeros(COUNT_CELLS, np.int64)
     for row in rows:
         counts[row.cells * CELLS_PER_ROW:(row.cells + 1) * CELLS_PER_ROW] = np.frombuffer(zlib.decompress(row.sketch), np.int64)
-    return counts > counts.mean() + 6 * np.sqrt(counts.mean()) + 4
+    return counts > counts.mean() + 4 * np.sqrt(counts.mean()) + 4
 
 
 def _signatures(size: int, percent: int, frequent: np.ndarray):
@@ -142,13 +153,13 @@ def _signatures(size: int, percent: int, frequent: np.ndarray):
 def _possible_pairs(percent: int):
     """From blocks of documents with a common signature, the pairs in different components that their sketches allow."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs: set[tuple[int, int]] = set()
         for batch in batches:
             members = batch.column("members")
             flat, ends = members.flatten(), members.offsets.to_numpy()
             node, n, root, part = (flat.field(f).to_numpy() for f in ("node", "n", "root", "part"))
             sketch = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
             across = (batch.column("one").to_numpy() != batch.column("other").to_numpy()).tolist()
-            pairs: set[tuple[int, int]] = set()
             for start, end, between in zip(ends[:-1].tolist(), ends[1:].tolist(), across, strict=True):
                 for i in range(start, end - 1):
                     rest = slice(i + 1, end)
@@ -160,10 +171,17 @@ def _possible_pairs(percent: int):
                     differ = np.bitwise_count(sketch[rest][at] ^ sketch[i]).sum(axis=1)
                     at = at[differ <= most_different(total[at], percent)] + i + 1
                     pairs.update((min(a, b), max(a, b)) for a, b in zip(node[at].tolist(), [int(node[i])] * len(at), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(2)], ["a", "b"])
+            if len(pairs) > 1_000_000:
+                yield _pair_batch(pairs)
+                pairs.clear()
+        yield _pair_batch(pairs)
     return compare
 
 
+def _pair_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(2)], ["a", "b"])
+
+
 class _Join:
     """One run of the join; holds the tables that its steps share."""
 
@@ -173,7 +191,7 @@ class _Join:
         kind = self.docs.schema["id"].dataType.simpleString()
         described = stash(self.docs.mapInArrow(_describe_sets(size), f"id {kind}, {TEXT_HASH} long, n long, node long, sketch binary, cells int"), "sets")
         self.sets = described.where("cells is null").drop("cells")
-        self.nodes = self.sets.groupBy("node").agg(F.min_by(F.struct("id", TEXT_HASH, "n", "sketch"), TEXT_HASH).alias("set")).select("node", "set.*")
+        self.nodes = stash(self.sets.select("node", TEXT_HASH, "n", "sketch").dropDuplicates(["node"]), "nodes")
         self.frequent = frequent_cells(described)
 
     def groups(self) -> DataFrame:
@@ -181,24 +199,34 @@ class _Join:
         found = self.docs.select("text").mapInArrow(_signatures(self.size, self.percent, self.frequent), "signature long, hot boolean, node long")
         salted = found.withColumn("salt", F.when(F.col("hot"), F.pmod("node", F.lit(SALTS))).otherwise(0))
         together = Window.partitionBy("signature", "salt")
-        salted = salted.withColumns({"first": F.min("node").over(together), "last": F.max("node").over(together)})
-        return stash(salted.where("hot or first != last").select("signature", "hot", "node", "first"), "signatures")
+        salted = salted.withColumns({"first": F.min("node").over(together), "last": F.max("node").over(together), "members": F.count("*").over(together)})
+        salted = salted.where("hot or first != last").withColumn("several", F.expr("hot or members > 2"))
+        return stash(salted.select("signature", "hot", "node", "first", "several"), "signatures")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``a``, ``b``) of nodes that are similar."""
         for side in "ab":
-            pairs = pairs.join(self.nodes.select(*[F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in ("node", "id", TEXT_HASH, "n", "sketch")]), side)
+            pairs = pairs.join(self.nodes.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in (TEXT_HASH, "n", "sketch")]), side)
         alike = F.arrow_udf(lambda a, b: pa.array(np.bitwise_count(_bits(a) ^ _bits(b)).sum(axis=1).astype(np.int64)), "long")
         total = F.col("a_n") + F.col("b_n")
         most = total - 2 * F.ceil(self.percent * total / (100 + self.percent))
         sizes = 100 * F.least("a_n", "b_n") >= self.percent * F.greatest("a_n", "b_n")
-        pairs = stash(pairs.where(sizes).where(alike("a_sketch", "b_sketch") <= most).select("a", "b", f"a_{TEXT_HASH}", f"b_{TEXT_HASH}"), "pairs")
+        pairs = pairs.where(sizes).where(alike("a_sketch", "b_sketch") <= most)
+        pairs = stash(pairs.select("a", "b", f"a_{TEXT_HASH}", f"b_{TEXT_HASH}", most.alias("most")), "pairs")
         wanted = pairs.select(F.col("a").alias("node"), F.col(f"a_{TEXT_HASH}").alias(TEXT_HASH)).union(pairs.select("b", f"b_{TEXT_HASH}")).distinct()
-        texts = self.docs.where(in_any(F.col(TEXT_HASH), wanted, TEXT_HASH)).select(TEXT_HASH, "text").join(wanted, TEXT_HASH)
-        texts = stash(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
-        pairs = pairs.select("a", "b").join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
-        pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
-        return pairs.where(self._verify()(F.col("a_text"), F.col("b_text"))).select("a", "b")
+        texts = self.docs.where(in_any(F.col(TEXT_HASH), wanted, TEXT_HASH)).select(TEXT_HASH, "text").join(wanted, TEXT_HASH).select("node", "text")
+        texts = texts.dropDuplicates(["node"])
+        size = self.size
+        sketch = F.arrow_udf(lambda t: pa.array(map(_fine_sketch, shingle_sets(as_bytes(t), size)), pa.binary()), "binary")
+        texts = stash(texts.withColumn("sketch", sketch("text")), "texts")
+        # Sketches that suit the length of the texts leave few pairs whose texts must meet.
+        for side in "ab":
+            pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
+        differ = F.arrow_udf(lambda a, b: pa.array(map(_fine_difference, a.to_pylist(), b.to_pylist()), pa.int64()), "long")
+        pairs = stash(pairs.where(differ("a_sketch", "b_sketch") <= F.col("most")).select("a", "b"), "close-pairs")
+        for side in "ba":
+            pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
+        return stash(pairs.where(self._verify()(F.col("a_text"), F.col("b_text"))).select("a", "b"), "links")
 
     def _verify(self) -> Column:
         size, percent = self.size, self.percent
@@ -215,16 +243,19 @@ class _Join:
         return F.arrow_udf(verify, "boolean")
 
     def unresolved(self, groups: DataFrame, components: DataFrame) -> DataFrame:
-        """Pairs with a common signature in different components that may be similar."""
-        rooted = groups.select("signature", "node").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        """Pairs with a common signature in different components that may be similar.
+
+        Signatures of two documents are left out: one has been compared with the other.
+        """
+        rooted = groups.where("several").select("signature", "node").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
         open_groups = rooted.groupBy("signature").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
-        # Of two members, one has been compared with the other already.
-        open_groups = open_groups.where("low != high and members > 2").select("signature", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("parts"))
+        open_groups = open_groups.where("low != high").select("signature", "low", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("parts"))
         rows = rooted.join(open_groups, "signature").join(self.nodes.select("node", "n", "sketch"), "node")
         rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        blocks = rows.groupBy("signature", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"))
-        blocks = blocks.agg(F.collect_list(F.struct("node", "n", "root", "part", "sketch")).alias("members"))
-        return blocks.select("one", "other", "members").mapInArrow(_possible_pairs(self.percent), "a long, b long").distinct()
+        rows = rows.withColumns({"one": F.least("part", "with"), "other": F.greatest("part", "with")})
+        # Near copies meet in many signatures; in one task, each of their pairs is found once.
+        blocks = rows.repartition("low", "one", "other").groupBy("low", "signature", "one", "other").agg(F.collect_list(F.struct("node", "n", "root", "part", "sketch")).alias("members"))
+        return stash(blocks.select("one", "other", "members").mapInArrow(_possible_pairs(self.percent), "a long, b long").distinct(), "open-pairs")
 
 
 def _bits(sketches: pa.Array) -> np.ndarray:

@@ -21,7 +21,7 @@ documents, and strings are judged on the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.seen_twice import held, places, seen_twice
-from faultline.llm.text import TEXT_HASH, as_bytes, chunks, join_back, text_hash
+from faultline.llm.text import TEXT_HASH, as_bytes, chunks, fold_hashes, in_folded, join_back, text_hash
 from faultline.session import stash
 
 ANCHOR_BYTES = 24
 #: The filters take 8 bits for each expected anchor, up to 64 MB; beyond that, more runs are shuffled.
 MAX_FILTER_BITS = 1 << 29
 MAX_RUNS_PER_ANCHOR = 10_000
+#: Groups are merged in parts of about this size, which fits a processor's cache.
+PART_BYTES = 1 << 17
 LAST = (1 << 63) - 1
 _OF_BYTE = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -100,21 +102,25 @@ def _anchors_of(length: int):
     return keys_of
 
 
-def _candidate_runs(length: int, twice: np.ndarray, bits: int):
+def _runs(length: int, wanted: Callable[[np.ndarray], np.ndarray], with_content: bool):
+    """The runs with ``wanted`` anchors, by place or with their bytes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(as_bytes(batch.column(2))):
                 together, owner, start, count, anchors = anchored_runs(texts, length)
-                keep = held(twice, places(anchors, bits))
+                keep = wanted(anchors)
                 owner, start, count, anchors = owner[keep], start[keep], count[keep], anchors[keep]
-                content = [together[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist(), strict=True)]
-                run = np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content))
+                view = memoryview(together)
+                content = [view[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist(), strict=True)]
+                run = pa.array(np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content)).view(np.int64))
+                ids, anchor = batch.column(0).take(pa.array(owner + first)), pa.array(anchors.view(np.int64))
+                if with_content:
+                    yield pa.RecordBatch.from_arrays([ids, anchor, run, pa.array(map(bytes, content), pa.binary())], ["id", "anchor", "run", "content"])
+                    continue
                 begins = np.cumsum([0, *map(len, texts[:-1])])
-                rows = pa.array(owner + first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((start - begins[owner]).astype(np.int32)), pa.array(count.astype(np.int32)),
-                     pa.array(anchors.view(np.int64)), pa.array(run.view(np.int64)), pa.array(content, pa.binary())],
-                    ["id", TEXT_HASH, "start", "strings", "anchor", "run", "content"])
+                    [ids, batch.column(1).take(pa.array(owner + first)), anchor, run, pa.array((start - begins[owner]).astype(np.int32)), pa.array(count.astype(np.int32))],
+                    ["id", TEXT_HASH, "anchor", "run", "start", "strings"])
     return find
 
 
@@ -188,9 +194,9 @@ def _merge_shards(length: int):
             members = groups.flatten()
             ends, size, at = groups.offsets.to_numpy() - groups.offsets[0].as_py(), 0, 0
             lengths = np.cumsum([0, *pa.compute.binary_length(members.field("content")).to_pylist()])
-            for end in ends[1:].tolist():  # whole groups of about a megabyte together
+            for end in ends[1:].tolist():  # whole groups together
                 size = lengths[end] - lengths[at]
-                if size < 1_000_000 and end < len(members):
+                if size < PART_BYTES and end < len(members):
                     continue
                 part = members.slice(at, end - at)
                 at = end
@@ -206,11 +212,14 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, length: int) -> DataF
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_FILTER_BITS, max(1 << 20, 1 << (16 * total // (length - ANCHOR_BYTES + 2)).bit_length()))
     twice = seen_twice(rows.select("text"), _anchors_of(length), bits)
-    runs = stash(rows.mapInArrow(_candidate_runs(length, twice, bits), f"id long, {TEXT_HASH} long, start int, strings int, anchor long, run long, content binary"), "runs")
+    repeated = _runs(length, lambda anchors: held(twice, places(anchors, bits)), with_content=False)
+    runs = stash(rows.mapInArrow(repeated, f"id long, {TEXT_HASH} long, anchor long, run long, start int, strings int"), "runs")
 
-    first = runs.groupBy("run").agg(F.min("id").alias("first"))
     several = stash(runs.select("anchor", "run").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
-    different = runs.join(several, "anchor").groupBy("anchor", "n", "run", "content").agg(F.min("id").alias("first"))
+    open_anchors = fold_hashes(several, "anchor")
+    different = rows.mapInArrow(_runs(length, lambda anchors: in_folded(open_anchors, anchors), with_content=True), "id long, anchor long, run long, content binary")
+    different = different.groupBy("anchor", "run", "content").agg(F.min("id").alias("first"))
+    different = stash(different.join(several, "anchor"), "different-runs")
     groups = different.where(F.col("n") <= MAX_RUNS_PER_ANCHOR).groupBy("anchor").agg(F.collect_list(F.struct("run", "first", "content")).alias("members"))
     merged = groups.select("members").mapInArrow(_merge_shards(length), "run long, places array<int>")
 
@@ -220,12 +229,17 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, length: int) -> DataF
     least = strings.groupBy("string").agg(F.min("first").alias("least"))
     split = strings.join(least, "string").where("least < first").groupBy("run").agg(F.collect_list("place").alias("places"))
 
-    known = runs.select("id", TEXT_HASH, "start", "strings", "run").join(first, "run").join(merged.union(split), "run", "left")
+    shared = stash(merged.union(split), "shared-strings")
+
+    first = runs.groupBy("run").agg(F.min("id").alias("first")).join(shared, "run", "left")
+    known = runs.select("id", TEXT_HASH, "start", "strings", "run").join(first, "run")
     # A run's first document loses only the strings that other runs hold; later ones lose the whole run.
-    places_ = F.when(F.col("id") > F.col("first"), F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("strings") + length - 1).alias("end"))))
-    places_ = places_.otherwise(F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), (F.col("start") + p + length).alias("end"))))
-    found = known.withColumn("ranges", places_).where("ranges is not null")
-    return found.groupBy("id", TEXT_HASH).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    whole = F.array(F.struct(F.col("start").alias("start"), (F.col("start") + F.col("strings") + length - 1).alias("end")))
+    part = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), (F.col("start") + p + length).alias("end")))
+    ranges = known.select("id", TEXT_HASH, F.inline(F.when(F.col("id") > F.col("first"), whole).otherwise(part)))
+    # Ranges are cheaper to shuffle before they are collected.
+    ranges = ranges.repartition("id", TEXT_HASH).groupBy("id", TEXT_HASH).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return stash(ranges, "ranges")
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:

@@ -83,19 +83,23 @@ def join_back(docs: DataFrame, found: DataFrame, doc_id: str, text: str) -> Data
     return docs.join(right, on, "left").drop("__found_id", "__found_hash")
 
 
-def in_any(value: Column, others: DataFrame, column: str, bits: int = 1 << 25) -> Column:
-    """Whether a 64-bit hash may be in ``column`` of ``others``: never false for one that is.
-
-    A join's large side is filtered with this before it is shuffled. The
-    hashes are folded into ``bits`` / 8 bytes, whatever their number.
-    """
+def fold_hashes(others: DataFrame, column: str, bits: int = 1 << 25) -> np.ndarray:
+    """The 64-bit hashes in ``column`` folded into ``bits`` / 8 bytes, whatever their number."""
     place = F.pmod(F.col(column), F.lit(bits))
     word = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int")))
     rows = others.groupBy(F.floor(place / 64).alias("word")).agg(word.alias("set")).toArrow()
     table = np.zeros(bits // 64, np.uint64)
     table[rows["word"].to_numpy()] = rows["set"].to_numpy().view(np.uint64)
+    return table
+
+
+def in_folded(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether hashes may be among the folded ones: never false for one that is."""
+    at = hashes.view(np.int64) % (64 * len(table))
+    return (table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
 
-    def held(hashes: pa.Array) -> pa.Array:
-        at = hashes.to_numpy(zero_copy_only=False) % bits
-        return pa.array((table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
-    return F.arrow_udf(held, "boolean")(value)
+def in_any(value: Column, others: DataFrame, column: str) -> Column:
+    """Whether a hash may be in ``column`` of ``others``, to filter a join's large side before it is shuffled."""
+    table = fold_hashes(others, column)
+    return F.arrow_udf(lambda hashes: pa.array(in_folded(table, hashes.to_numpy(zero_copy_only=False))), "boolean")(value)
