@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import threading
+from collections.abc import Collection, Iterator
 
+from py4j.java_gateway import is_instance_of
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,58 +53,53 @@ def latest_incidents(raw: DataFrame, region: str, event_type: str, k: int = 100)
         "incident_id", "timestamp", "server_id", "region", "event_type", "severity", "metadata")
 
 
-# Statement keywords refused by the ad-hoc SQL tool, matched as whole words in any case,
-# even inside string literals.
-FORBIDDEN_SQL_KEYWORDS = [
-    "alter", "call", "copy", "create", "delete", "drop", "execute", "grant", "insert", "merge", "put",
-    "remove", "revoke", "set", "truncate", "undrop", "update", "use",
-]
-_READ_ONLY = re.compile(r"^\s*(select|with)\b", re.IGNORECASE | re.DOTALL)
-_FORBIDDEN = re.compile(r"\b(" + "|".join(FORBIDDEN_SQL_KEYWORDS) + r")\b", re.IGNORECASE)
-_COMMENT = re.compile(r"(--|/\*)")
+class RefusedQuery(ValueError):
+    """Raised for SQL that is not one query over the given tables."""
 
 
-class RefusedQuery(ValueError):
-    """Raised for SQL that is not a single read-only SELECT or WITH statement."""
-
-
-def check_read_only(sql: str) -> str:
-    """Return the statement if it is one non-empty SELECT/WITH without comments or mutating keywords."""
-    text = (sql or "").strip()
-    if text.endswith(";"):
-        text = text[:-1].rstrip()
-    if not text:
-        raise RefusedQuery("read-only tool: empty statement")
-    if ";" in text:
-        raise RefusedQuery("read-only tool: only a single statement is allowed")
-    if _COMMENT.search(text):
-        raise RefusedQuery("read-only tool: comments are not allowed")
-    if not _READ_ONLY.match(text):
-        raise RefusedQuery("read-only tool: only SELECT or WITH statements are allowed")
-    found = _FORBIDDEN.search(text)
-    if found:
-        raise RefusedQuery(f"read-only tool: keyword '{found.group(1)}' is not allowed")
-    return text
+_PLANS = "org.apache.spark.sql.catalyst.plans.logical"
 
 
-def adhoc_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
-    """Run a user's read-only query over the given tables, registered as temporary views."""
-    text = check_read_only(sql)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=args) if args else spark.sql(text)
+def _items(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _plan_nodes(plan) -> Iterator:
+    """A parsed statement's nodes, with those of its subqueries and named queries."""
+    yield plan
+    for below in _items(plan.children().toSeq()) + _items(plan.innerChildren().toSeq()):
+        if hasattr(below, "children"):
+            yield from _plan_nodes(below)
 
 
-def collect_with_timeout(spark: SparkSession, df: DataFrame, seconds: float = 30.0, tag: str = "adhoc-sql"):
-    """Run an action under a job tag and cancel the tagged jobs when it exceeds ``seconds``."""
-    spark.addTag(tag)
-    timer = threading.Timer(seconds, lambda: spark.interruptTag(tag))
-    timer.start()
+def check_read_only(spark: SparkSession, sql: str, tables: Collection[str]) -> None:
+    """Refuse a statement unless Spark parses it as one query that reads only ``tables``.
+
+    The parsed plan decides, so text values and comments may hold anything.
+    Commands, writes, scripts, file paths and other tables are refused.
+    """
     try:
-        return df.collect()
-    finally:
-        timer.cancel()
-        spark.removeTag(tag)
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql or "")
+    except ParseException as error:
+        raise RefusedQuery(f"read-only tool: not a single SQL query: {error.getCondition()}") from error
+    gateway, known, read = spark.sparkContext._gateway, {t.lower() for t in tables}, set()
+    for node in _plan_nodes(plan):
+        if any(is_instance_of(gateway, node, f"{_PLANS}.{kind}") for kind in ("Command", "ParsedStatement", "ScriptTransformation")):
+            raise RefusedQuery(f"read-only tool: {node.nodeName()} is not a query")
+        if is_instance_of(gateway, node, f"{_PLANS}.UnresolvedWith"):
+            known |= {named._1().lower() for named in _items(node.cteRelations())}
+        if is_instance_of(gateway, node, "org.apache.spark.sql.catalyst.analysis.UnresolvedRelation"):
+            read.add(".".join(_items(node.multipartIdentifier())))
+    if unknown := sorted(name for name in read if name.lower() not in known):
+        raise RefusedQuery(f"read-only tool: no such table: {', '.join(unknown)}")
+
+
+def adhoc_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Run a user's query over the given tables, registered as temporary views."""
+    check_read_only(spark, sql, tables)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args) if args else spark.sql(sql)
 
 
 def principal_regions(managers: DataFrame, principal: str) -> DataFrame:

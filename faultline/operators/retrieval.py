@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.operators.models import COUNTER_COLUMNS
+from faultline.operators.models import COUNTER_COLUMNS, METRICS
 from faultline.sources.tables import RAW_COLUMNS
 
 FACT_FIELD_COLUMNS = RAW_COLUMNS + ["region_key", "event_date"] + COUNTER_COLUMNS
@@ -27,38 +27,47 @@ EMBED_DIM = 32
 QUESTION_BLOCK = 2048
 RECORD_BLOCK = 50_000
 
-# The four standard actions of the fallback analysis.
+# What to do first about any kind of incident.
 STANDARD_ACTIONS = [
-    "Inspect authentication service logs for the affected servers.",
-    "Check identity-provider latency and error rates.",
-    "Review failed-login source IP patterns for brute-force activity.",
-    "Correlate auth failures with deployment and infrastructure changes.",
+    "Open the runbook of the event type and follow its first checks.",
+    "Compare the listed servers with healthy ones of the same group.",
+    "Look for releases or configuration changes shortly before the first incident.",
+    "Watch the next hour's counts and escalate if CRITICAL incidents continue.",
 ]
 UNPARSED_TIMELINE = "Unable to parse structured timeline from model response."
 KEYWORD_WARNING = "Vector search unavailable for this question; used keyword search over the local index instead."
 
 
 def _text(col: Column) -> Column:
-    """Value as text, 'None' for NULL (numbers in shortest round-trip form)."""
+    """Value as text, 'None' for NULL."""
     return F.coalesce(col.cast("string"), F.lit("None"))
 
 
+def _number(name: str) -> Column:
+    """A double in its shortest round-trip form without an exponent, as long as 38 digits hold it."""
+    text = F.col(name).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def incident_summaries(fact: DataFrame, since: Column) -> DataFrame:
-    """One sentence per fact row loaded at or after ``since``."""
-    rows = fact.where(F.col("ingested_at") >= since)
+    """One sentence per fact row loaded after ``since``."""
+    rows = fact.where(F.col("ingested_at") > since)
     region = F.when(F.col("region").isNotNull() & (F.col("region") != ""), F.col("region")).otherwise(
         _text(F.col("region_key")))
     summary = F.concat(
         F.lit("Incident "), _text(F.col("incident_id")), F.lit(" on server "), _text(F.col("server_id")),
         F.lit(" in region "), region, F.lit(" with event_type "), _text(F.col("event_type")),
-        F.lit(" and severity "), _text(F.col("severity")), F.lit(". Metrics: cpu="), _text(F.col("cpu_percent")),
-        F.lit(", memory="), _text(F.col("memory_percent")), F.lit(", api_latency_ms="), _text(F.col("api_latency_ms")), F.lit("."))
+        F.lit(" and severity "), _text(F.col("severity")), F.lit(". Metrics: cpu="), _text(_number("cpu_percent")),
+        F.lit(", memory="), _text(_number("memory_percent")), F.lit(", api_latency_ms="), _text(_number("api_latency_ms")), F.lit("."))
     return rows.withColumn("summary", summary)
 
 
 def index_records(summaries: DataFrame) -> DataFrame:
     """record_id, text and every non-NULL fact column as text (lower-case names), plus the summary."""
-    pairs = [F.struct(F.lit(c.lower()).alias("k"), F.col(c).cast("string").alias("v")) for c in FACT_FIELD_COLUMNS]
+    pairs = [F.struct(F.lit(c.lower()).alias("k"), (_number(c) if c in METRICS else F.col(c).cast("string")).alias("v"))
+             for c in FACT_FIELD_COLUMNS]
     pairs.append(F.struct(F.lit("summary").alias("k"), F.col("summary").alias("v")))
     entries = F.filter(F.array(*pairs), lambda e: e["v"].isNotNull())
     return summaries.select(F.col("incident_id").alias("record_id"), F.col("summary").alias("text"),
@@ -252,29 +261,34 @@ def current_incidents(raw: DataFrame, questions: DataFrame, k: int = 100) -> Dat
     return out
 
 
-def digest(questions: DataFrame, current: DataFrame) -> DataFrame:
-    """Fallback analysis per question from its current incidents (every question gets a row)."""
-    agg = current.groupBy("question_id").agg(
+def digest(questions: DataFrame, raw: DataFrame, k: int = 100) -> DataFrame:
+    """Analysis without a model: what the ``k`` latest incidents in each question's scope show.
+
+    Questions share few scopes (region and event type), so each scope is
+    counted once and joined to its questions. Every question gets a row.
+    """
+    # ``current_incidents`` names what it answers by question_id; here that is the scope.
+    scope = F.to_json(F.struct("region", "event_type"))
+    scopes = questions.select("region", "event_type").distinct().withColumn("question_id", scope)
+    found = current_incidents(raw, scopes, k).groupBy(F.col("question_id").alias("_scope")).agg(
         F.count(F.lit(1)).alias("incident_count"),
         F.count_if(F.col("severity") == "CRITICAL").alias("critical_count"),
         F.count_if(F.col("severity") == "WARNING").alias("warning_count"),
         F.slice(F.array_sort(F.array_distinct(F.filter(F.collect_list("server_id"), lambda s: s != ""))), 1, 10)
-        .alias("affected_systems"))
-    q = questions.select("question_id", "question", "region", "event_type")
-    j = q.join(agg, "question_id", "left")
-    n = F.coalesce(F.col("incident_count"), F.lit(0)).cast("bigint")
-    c = F.coalesce(F.col("critical_count"), F.lit(0)).cast("bigint")
-    wn = F.coalesce(F.col("warning_count"), F.lit(0)).cast("bigint")
-    scope = F.concat_ws(" ", F.coalesce(F.col("region"), F.lit("all regions")),
-                        F.coalesce(F.col("event_type"), F.lit("all event types")))
-    root = F.format_string(
-        "Fallback analysis without a language model for: %s. The latest sample holds %d incidents in %s, "
-        "including %d CRITICAL and %d WARNING events.", F.col("question"), n, scope, c, wn)
-    return j.select("question_id", n.alias("incident_count"), c.alias("critical_count"), wn.alias("warning_count"),
-                    F.coalesce(F.col("affected_systems"), F.array().cast("array<string>")).alias("affected_systems"),
-                    root.alias("root_cause"),
-                    F.lit("Based on the latest incidents ordered by timestamp, newest first.").alias("timeline"),
-                    F.array(*[F.lit(a) for a in STANDARD_ACTIONS]).alias("recommended_actions"))
+        .alias("affected_systems"), F.min("timestamp").alias("_oldest"), F.max("timestamp").alias("_newest"))
+    j = questions.withColumn("_scope", scope).join(found, "_scope", "left")
+    n, critical, warning = (F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+                            for c in ("incident_count", "critical_count", "warning_count"))
+    servers = F.coalesce(F.col("affected_systems"), F.array().cast("array<string>"))
+    kind, place = F.coalesce("event_type", F.lit("incidents of any type")), F.coalesce("region", F.lit("any region"))
+    cause = F.when(n == 0, F.format_string("No record of %s in %s.", kind, place)).otherwise(F.format_string(
+        "%s in %s: %d of %d recent records are CRITICAL, %d are WARNING; %d or more servers report them.",
+        kind, place, critical, n, warning, F.size(servers)))
+    span = F.when(n == 0, F.lit("Nothing to order in time.")).otherwise(
+        F.concat(F.lit("From "), _text(F.col("_oldest")), F.lit(" to "), _text(F.col("_newest")), F.lit(" UTC.")))
+    return j.select("question_id", n.alias("incident_count"), critical.alias("critical_count"),
+                    warning.alias("warning_count"), servers.alias("affected_systems"), cause.alias("root_cause"),
+                    span.alias("timeline"), F.array(*map(F.lit, STANDARD_ACTIONS)).alias("recommended_actions"))
 
 
 def prompt_context(questions: DataFrame, current: DataFrame, similar: DataFrame, index: DataFrame) -> DataFrame:
@@ -333,7 +347,7 @@ def runbook_lookup(event_types: DataFrame, runbooks: DataFrame, max_chars: int =
     The runbook table is a small fixed set of files, broadcast to the join.
     """
     issues = event_types.select("event_type").where(F.col("event_type").isNotNull()).distinct().withColumn(
-        "issue_type", F.regexp_replace(F.lower("event_type"), r"[^a-z0-9_-]", ""))
+        "issue_type", F.regexp_replace(F.lower("event_type"), r"[^\p{L}0-9_-]", ""))
     books = runbooks.select("file_name", "content")
     md = F.broadcast(books.select(F.col("file_name").alias("_md_name"), F.col("content").alias("_md_content")))
     txt = F.broadcast(books.select(F.col("file_name").alias("_txt_name"), F.col("content").alias("_txt_content")))

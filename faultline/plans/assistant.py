@@ -11,6 +11,7 @@ from faultline.functions.time import ntz
 from faultline.operators import models
 from faultline.operators import retrieval as rag
 from faultline.plans.star import Star
+from faultline.session import work_dir
 from faultline.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
@@ -34,10 +35,17 @@ def _new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rag.embed(rag.index_records(latest))
 
 
-def refresh_retrieval_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index after upserting recent incident records (``write_snapshot`` replaces the stored one)."""
-    index = read_table(spark, data_dir, "index_snapshot")
-    return rag.upsert_records(index, _new_records(spark, data_dir))
+def refresh_retrieval_index(spark: SparkSession, data_dir: str, snapshots: str | None = None) -> DataFrame:
+    """Upsert recent incident records into the index and store it as the newest snapshot.
+
+    ``snapshots`` is the folder of stored snapshots; its newest one is
+    refreshed. Without it, the table's records go to a fresh folder.
+    """
+    stored = read_table(spark, data_dir, "index_snapshot").select("record_id", "text", "fields", "vector")
+    snapshots = snapshots or work_dir(spark, "index")
+    index = read_snapshot(spark, snapshots, stored.schema)
+    write_snapshot(rag.upsert_records(stored if index is None else index, _new_records(spark, data_dir)), snapshots)
+    return read_snapshot(spark, snapshots, stored.schema)
 
 
 def embed_incident_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +70,7 @@ def retrieve_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _digests(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = read_table(spark, data_dir, "questions")
-    current = rag.current_incidents(read_table(spark, data_dir, "landed_incidents"), questions, DIGEST_ROWS)
-    return rag.digest(questions, current)
+    return rag.digest(questions, read_table(spark, data_dir, "landed_incidents"), DIGEST_ROWS)
 
 
 def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +94,23 @@ def runbook_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rag.runbook_lookup(read_table(spark, data_dir, "landed_incidents"), read_table(spark, data_dir, "runbooks"))
 
 
-def write_snapshot(index: DataFrame, path: str) -> None:
-    """Replace the stored index snapshot, even with an empty index."""
-    index.write.mode("overwrite").parquet(path)
+def _snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the complete snapshots in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshot=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or ())
+
+
+def write_snapshot(index: DataFrame, folder: str) -> None:
+    """Store ``index``, even an empty one, as the newest snapshot; older ones stay readable."""
+    number = max(_snapshots(index.sparkSession, folder), default=0) + 1
+    index.write.mode("overwrite").parquet(f"{folder}/snapshot={number}")
 
 
-def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored snapshot, or no rows when none has been written."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame | None:
+    """The newest snapshot, or None when none has been written."""
+    numbers = _snapshots(spark, folder)
+    return spark.read.schema(schema).parquet(f"{folder}/snapshot={numbers[-1]}") if numbers else None
 
 
 __all__ = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.operators import monitoring as mon
 from faultline.operators import quality as q
 from faultline.plans.star import Star
+from faultline.session import stash, work_dir
 from faultline.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
@@ -29,10 +30,13 @@ def ingest_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.ingest_window(read_table(spark, data_dir, "landed_incidents"), PROBE_AS_OF, minutes=5)
 
 
-def ingest_health_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pipeline health row (``mon.append_pipeline_health`` appends it to the metrics table)."""
+def ingest_health_probe(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append one pipeline health row to the metrics table ``out`` and return that table."""
+    out = out or f"{work_dir(spark, 'health')}/metrics"
     stats = mon.ingest_window(read_table(spark, data_dir, "landed_incidents"), PROBE_AS_OF, minutes=5)
-    return mon.pipeline_health(stats, consumer_lag(spark, data_dir), PROBE_AS_OF, CONSUMER_GROUP, TOPIC)
+    row = mon.pipeline_health(stats, consumer_lag(spark, data_dir), PROBE_AS_OF, CONSUMER_GROUP, TOPIC)
+    mon.append_pipeline_health(row, out)
+    return spark.read.schema(row.schema).parquet(out)
 
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +47,11 @@ def slowest_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.slowest_queries(read_table(spark, data_dir, "query_history"), AS_OF, k=100)
 
 
-def query_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mon.query_time_breakdown(read_table(spark, data_dir, "query_history"), AS_OF, k=100)
+def query_time_breakdown(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write where the slowest queries spent their time as CSV without a header to the new folder ``out``."""
+    rows = stash(mon.query_time_breakdown(read_table(spark, data_dir, "query_history"), AS_OF, k=100), "query-times")
+    rows.coalesce(1).write.csv(out or f"{work_dir(spark, 'query-times')}/report", header=False)
+    return rows
 
 
 def slow_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +69,17 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
                                 FRESHNESS_AS_OF)
 
 
-def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight expectations on the incident fact (``q.save_suite`` / ``q.suite_passed`` report them)."""
-    return q.incident_suite(Star.load(spark, data_dir).fact, AS_OF)
+def run_quality_suite(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Check the eight expectations on the incident fact.
+
+    The results and the overall one are saved as JSON in the folders
+    ``checks`` and ``overall`` under ``out``.
+    """
+    out = out or work_dir(spark, "quality")
+    results = stash(q.incident_suite(Star.load(spark, data_dir).fact, AS_OF), "quality")
+    q.save_suite(results, f"{out}/checks")
+    q.save_suite(q.suite_passed(results), f"{out}/overall")
+    return results
 
 
 def model_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:

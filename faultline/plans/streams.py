@@ -43,10 +43,19 @@ def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_totals(spark, _ingest_run(spark, data_dir))
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored dead letters repaired and validated again (``val.replayed_rows`` gives rows to land)."""
+def replay_dead_letters(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Repair stored dead letters, validate them again and part them.
+
+    Rows that now pass go to ``raw_incidents`` under ``out``, the others
+    stay as they are in ``raw_invalid_incidents``. Returns each row's verdict.
+    """
+    out = out or work_dir(spark, "replay")
     rejected = spark.read.parquet(table_path(data_dir, "rejected_incidents"))
-    return val.replay(rejected).select("incident_id", "is_valid", "errors", "region", "severity")
+    replayed = val.replay(rejected)
+    val.replayed_rows(replayed).write.mode("overwrite").parquet(f"{out}/raw_incidents")
+    landed = spark.read.parquet(f"{out}/raw_incidents").select("incident_id")
+    rejected.join(landed, "incident_id", "left_anti").write.mode("overwrite").parquet(f"{out}/raw_invalid_incidents")
+    return replayed.select("incident_id", "is_valid", "errors", "region", "severity")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from faultline.functions.time import ntz
 from faultline.operators import incremental as inc
 from faultline.operators import lookups, models, patterns
 from faultline.plans.star import Star
+from faultline.session import work_dir
 from faultline.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
@@ -66,9 +67,11 @@ def local_time_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.local_time(Star.load(spark, data_dir).raw)
 
 
-def export_daily_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rollup as JSON objects (``lookups.write_json_rows`` writes them to a folder)."""
-    return lookups.json_rows(models.incidents_daily_agg(Star.load(spark, data_dir).stg_incidents, ntz(AS_OF)))
+def export_daily_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the daily rollup as JSON Lines files to the new folder ``out`` and return the lines."""
+    out = out or f"{work_dir(spark, 'daily-json')}/rows"
+    lookups.write_json_rows(models.incidents_daily_agg(Star.load(spark, data_dir).stg_incidents, ntz(AS_OF)), out)
+    return spark.read.text(out).withColumnRenamed("value", "json")
 
 
 def retention_window(spark: SparkSession, data_dir: str) -> DataFrame:

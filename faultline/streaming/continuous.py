@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.time import seconds_between
+from faultline.functions.time import ntz, seconds_between, utc_wall
 from faultline.operators import models
 from faultline.operators.incremental import _null_safe_anti
 from faultline.sources.tables import RAW_SCHEMA
@@ -48,7 +48,9 @@ def start_enrich(stream: DataFrame, target: str, checkpoint: str, available_now:
 
 
 def _event_time(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_event_ts", F.col("timestamp").cast("timestamp"))
+    """The event time as an instant, whatever the session's time zone."""
+    micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("timestamp"))
+    return stream.withColumn("_event_ts", F.timestamp_micros(micros))
 
 
 def hourly_metrics_stream(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -59,7 +61,7 @@ def hourly_metrics_stream(stream: DataFrame, lateness: str = "2 hours") -> DataF
         F.count_if(F.col("severity") == "INFO").cast("bigint").alias("info_count"),
         F.count_if(F.col("severity") == "WARNING").cast("bigint").alias("warning_count"),
         F.count_if(F.col("severity") == "CRITICAL").cast("bigint").alias("critical_count"))
-    return agg.select("server_id", F.col("_w.start").cast("timestamp_ntz").alias("hour_bucket"), "event_count",
+    return agg.select("server_id", utc_wall(F.col("_w.start")).alias("hour_bucket"), "event_count",
                       *[f"avg_{m}" for m in models.METRICS], "info_count", "warning_count", "critical_count")
 
 
@@ -70,14 +72,16 @@ def server_registry_stream(stream: DataFrame) -> DataFrame:
         "server_name", F.col("server_id"))
 
 
-def throughput_stream(stream: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Rows and mean ingest latency per 5 minutes of load time."""
-    s = stream.withColumn("_load_ts", F.col("ingested_at").cast("timestamp")).withWatermark("_load_ts", lateness)
-    agg = s.groupBy(F.window("_load_ts", "5 minutes").alias("_w")).agg(
+def throughput_stream(stream: DataFrame) -> DataFrame:
+    """Rows and mean ingest latency per 5 minutes of load time.
+
+    There is no watermark, so files that arrive late still count; the state is one row per window.
+    """
+    agg = stream.where("ingested_at is not null").groupBy(F.window("ingested_at", "5 minutes").alias("_w")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.avg(seconds_between(F.col("timestamp"), F.col("ingested_at"))).alias("avg_latency_seconds"))
-    return agg.select(F.col("_w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("_w.end").cast("timestamp_ntz").alias("window_end"), "row_count", "avg_latency_seconds")
+    return agg.select(F.col("_w.start").alias("window_start"),
+                      F.col("_w.end").alias("window_end"), "row_count", "avg_latency_seconds")
 
 
 def start_upserting(aggregate: DataFrame, target: str, checkpoint: str, available_now: bool = True):

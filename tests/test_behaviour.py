@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from faultline.operators import lookups, measures, retrieval, validation
 from faultline.operators import incremental as inc
 from faultline.operators import models
-from faultline.plans import assistant, tools
+from faultline.plans import assistant, operations, streams, tools
 from faultline.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, read_table
-from faultline.streaming import ingest
+from faultline.streaming import continuous, ingest, sinks
 from faultline.session import work_dir
 
 
@@ -23,41 +23,117 @@ def _messages(spark, values):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
-# Made-up events for the validation rules.
-GOOD = {"timestamp": "2026-07-02T12:00:00Z", "server_id": "APP-001", "event_type": "cpu_spike",
-        "severity": "WARNING", "region": "Bangalore", "metadata": {"threshold": 80}, "cpu_percent": 91.5}
+# A made-up event that keeps every rule; the cases below break one each.
+VALID = {"region": "Tokyo", "severity": "INFO", "metadata": {"database": "orders"}, "event_type": "db_error",
+         "server_id": "DB-204", "timestamp": "2026-06-28 03:04:05.25"}
 
 
-def _errors(spark, values):
-    v = validation.validate(_messages(spark, values)).orderBy("offset")
-    return [list(r.errors) for r in v.select("errors").collect()]
+def _with(**changes):
+    return json.dumps({**VALID, **changes})
+
+
+# Made-up messages with the errors that the rules give them.
+MESSAGES = [
+    (json.dumps(VALID), []),
+    (_with(server_id=None), []),
+    (_with(timestamp="2026-06-28"), []),
+    (_with(timestamp="2026-06-28T01:00:00-23:59"), []),
+    (_with(timestamp="2026-06-28T01:00:00+25:00"), ["invalid timestamp: 2026-06-28T01:00:00+25:00"]),
+    (_with(timestamp="2026-06-28T01:00:00+19:00"), []),
+    (_with(timestamp="2026-06-28\n"), ["invalid timestamp: 2026-06-28\n"]),
+    (_with(timestamp="2026-06-31"), ["invalid timestamp: 2026-06-31"]),
+    (_with(severity="info"), ["invalid severity: info"]),
+    (_with(region="To\u2028kyo", metadata=[]), ["invalid region: To\u2028kyo", "metadata must be an object"]),
+    (json.dumps(VALID)[:-1] + ', "severity": "WARNING"}', []),
+    ('{"region": "Tokyo", "severity": "INFO"}',
+     ["missing required fields: {'event_type', 'metadata', 'server_id', 'timestamp'}"]),
+    ("plain\u2028text", ["not a JSON object"]), ("17", ["not a JSON object"]), ("", ["not a JSON object"]),
+    (None, ["not a JSON object"]), (b"{\xc3}", ["not a JSON object"]),
+]
 
 
 def test_validation_rules(spark):
-    bad = dict(GOOD, timestamp="not-a-timestamp", severity="SEVERE", region="Mars", metadata="text")
-    null_server = dict(GOOD, server_id=None)
-    lower_region = dict(GOOD, region="tokyo")
-    offset_ts = dict(GOOD, timestamp="2026-07-02T17:30:00+05:30")
-    errs = _errors(spark, [json.dumps(GOOD), json.dumps(bad), json.dumps({"severity": "INFO"}),
-                           json.dumps(null_server), json.dumps(lower_region), "{x", "[1]", None,
-                           b"\xff\xfe{}", json.dumps(offset_ts), json.dumps(dict(GOOD, timestamp="2026-02-30"))])
-    assert errs[0] == []
-    assert errs[1] == ["invalid severity: SEVERE", "invalid region: Mars", "metadata must be an object",
-                       "invalid timestamp: not-a-timestamp"]
-    assert errs[2] == ["missing required fields: {'event_type', 'metadata', 'region', 'server_id', 'timestamp'}"]
-    assert errs[3] == []
-    assert errs[4] == ["invalid region: tokyo"]
-    assert errs[5] == errs[6] == errs[7] == errs[8] == ["not a JSON object"]
-    assert errs[9] == []
-    assert errs[10] == ["invalid timestamp: 2026-02-30"]
-
-
-def test_landing_converts_offsets_to_utc(spark):
-    offset_ts = dict(GOOD, timestamp="2026-07-02T17:30:00+05:30")
-    landed = validation.land_valid(validation.validate(_messages(spark, [json.dumps(offset_ts)]))).collect()[0]
-    assert landed.timestamp == dt.datetime(2026, 7, 2, 12, 0)
-    assert landed.cpu_percent == 91.5 and landed.memory_percent is None
-    assert json.loads(landed.metadata) == {"threshold": 80}
+    found = validation.validate(_messages(spark, [m for m, _ in MESSAGES])).orderBy("offset").select("errors")
+    assert [r.errors for r in found.collect()] == [errors for _, errors in MESSAGES]
+
+
+def test_offsets_are_subtracted(spark):
+    times = ["2026-06-28T01:00:00-23:59", "2026-06-28T01:00:00+19:00", "2026-06-28T05:45:00.5+05:45"]
+    landed = validation.land_valid(validation.validate(_messages(spark, [_with(timestamp=t) for t in times])))
+    assert [r.timestamp for r in landed.orderBy("source_offset").collect()] == [
+        dt.datetime(2026, 6, 29, 0, 59), dt.datetime(2026, 6, 27, 6, 0), dt.datetime(2026, 6, 28, 0, 0, 0, 500_000)]
+
+
+def test_stream_survives_any_message(spark):
+    """Every message ends up in one of the two tables, and stored dead letters are valid JSON."""
+    root = work_dir(spark, "test-odd-messages")
+    _messages(spark, [m for m, _ in MESSAGES]).write.parquet(f"{root}/topic")
+    tables = ingest.IngestTables(f"{root}/landed", f"{root}/dead", f"{root}/log", f"{root}/ckpt")
+    ingest.start_ingest(spark, ingest.message_stream(spark, f"{root}/topic"), tables).awaitTermination()
+    dead = ingest.read_dead_letters(spark, tables).collect()
+    assert len(dead) == sum(bool(errors) for _, errors in MESSAGES)
+    assert ingest.read_landed(spark, tables).count() == len(MESSAGES) - len(dead)
+    assert all(json.loads(r.metadata)["validation_errors"] == r.errors for r in dead)
+
+
+def test_late_files_count_in_throughput(spark):
+    root = work_dir(spark, "test-throughput")
+    for i, hour in enumerate([10, 14, 2]):
+        row = dict(incident_id=str(i), timestamp=dt.datetime(2026, 6, 1, hour), ingested_at=dt.datetime(2026, 6, 1, hour, 1))
+        _raw(spark, [row]).coalesce(1).write.mode("append").parquet(f"{root}/landed")
+    stream = continuous.landed_stream(spark, f"{root}/landed", max_files=1)
+    continuous.start_upserting(continuous.throughput_stream(stream), f"{root}/out", f"{root}/ckpt").awaitTermination()
+    rows = sinks.read_latest(spark, f"{root}/out", ["window_start"]).collect()
+    assert sorted((r.window_start.hour, r.row_count, r.avg_latency_seconds) for r in rows) == [(2, 1, 60.0), (10, 1, 60.0), (14, 1, 60.0)]
+
+
+def test_hours_do_not_follow_the_session_zone(spark):
+    root = work_dir(spark, "test-zone")
+    _raw(spark, [dict(incident_id="a", server_id="S", timestamp=dt.datetime(2026, 6, 1, 10, 10))]).write.parquet(f"{root}/landed")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hourly = continuous.hourly_metrics_stream(continuous.landed_stream(spark, f"{root}/landed"))
+        continuous.start_upserting(hourly, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        rows = sinks.read_latest(spark, f"{root}/out", ["server_id", "hour_bucket"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.hour_bucket for r in rows] == [dt.datetime(2026, 6, 1, 10)]
+
+
+def test_replay_parts_the_dead_letters(spark, sf_dir):
+    out = work_dir(spark, "test-replay")
+    for _ in range(2):  # a second run gives the same tables
+        verdicts = streams.replay_dead_letters(spark, sf_dir, out)
+        valid = verdicts.where("is_valid").count()
+        assert 0 < valid == spark.read.parquet(f"{out}/raw_incidents").count()
+        assert spark.read.parquet(f"{out}/raw_invalid_incidents").count() == verdicts.count() - valid
+
+
+def test_index_refresh_keeps_a_readable_snapshot(spark, sf_dir):
+    folder = work_dir(spark, "test-index")
+    first = {r.record_id for r in assistant.refresh_retrieval_index(spark, sf_dir, folder).collect()}
+    again = {r.record_id for r in assistant.refresh_retrieval_index(spark, sf_dir, folder).collect()}
+    assert first and first == again
+
+
+def test_reports_are_written(spark, sf_dir):
+    out = work_dir(spark, "test-reports")
+    results = operations.run_quality_suite(spark, sf_dir, f"{out}/quality")
+    assert spark.read.json(f"{out}/quality/checks").count() == results.count() == 8
+    assert spark.read.json(f"{out}/quality/overall").first().passed == (results.where("not success").count() == 0)
+    times = operations.query_time_breakdown(spark, sf_dir, f"{out}/times")
+    assert spark.read.csv(f"{out}/times").count() == times.count()
+    assert [operations.ingest_health_probe(spark, sf_dir, f"{out}/health").count() for _ in range(2)] == [1, 2]
+
+
+def test_digest_counts_each_scope(spark):
+    """Made-up questions and incidents."""
+    raw = _raw(spark, [dict(incident_id=str(i), timestamp=dt.datetime(2026, 6, 1, i), server_id=s, region=r, event_type=e, severity=v) for i, (s, r, e, v) in enumerate(
+        [("A", "Tokyo", "db_error", "CRITICAL"), ("B", "Tokyo", "cpu_spike", "WARNING"), ("", "Singapore", "db_error", "INFO"), (None, "Tokyo", "db_error", "critical")])])
+    questions = spark.createDataFrame([(1, "q", "Tokyo", "db_error"), (2, "q", "Tokyo", None), (3, "q", None, "db_error"), (4, None, None, None),
+                                       (5, "q", "Tokyo", "db_error"), (6, "q", "Mars", None)], "question_id long, question string, region string, event_type string")
+    found = {r.question_id: (r.incident_count, r.critical_count, r.warning_count, r.affected_systems) for r in retrieval.digest(questions, raw).collect()}
+    assert found == {1: (2, 1, 0, ["A"]), 2: (3, 1, 1, ["A", "B"]), 3: (3, 1, 0, ["A"]), 4: (4, 1, 1, ["A", "B"]), 5: (2, 1, 0, ["A"]), 6: (0, 0, 0, [])}
 
 
 def test_ingest_stream_splits_input_and_restart_adds_nothing(spark, sf_dir):
@@ -76,11 +152,16 @@ def test_ingest_stream_splits_input_and_restart_adds_nothing(spark, sf_dir):
     assert (totals.total_messages, totals.valid_count, totals.invalid_count) == (total, landed, dead)
 
 
-def test_adhoc_sql_refuses_writes(spark, sf_dir):
-    for sql in ["DELETE FROM fct_incidents", "SELECT 1; DROP TABLE x", "SELECT * FROM t -- note",
-                "select 'update' from t", "", "EXPLAIN SELECT 1"]:
+def test_adhoc_sql_runs_queries_over_its_tables_only(spark, sf_dir):
+    tables = {"t": spark.range(3).withColumn("name", F.lit("x"))}
+    for sql, n in [("select id from t where name <> '-- drop table; call update' /* a note */", 3), ("with a as (select * from t) select * from a join T using (id);", 3),
+                   ("select (select max(id) from t) as m", 1), ("select id from t union all select id from t order by 1", 6)]:
+        assert lookups.adhoc_sql(spark, sql, tables).count() == n, sql
+    for sql in ["", "drop view t", "select 1; select 2", "insert into t select * from t", "with a as (select 1) insert into t select * from a", "set x=1", "explain select 1",
+                f"select * from parquet.`{sf_dir}/questions.parquet`", "select * from other", "select * from t where id in (select id from other)",
+                "with a as (select * from other) select * from a", "select transform(id) using 'cat' as (x) from t"]:
         with pytest.raises(lookups.RefusedQuery, match="read-only"):
-            lookups.check_read_only(sql)
+            lookups.adhoc_sql(spark, sql, tables)
     rows = tools.adhoc_sql(spark, sf_dir, "WITH f AS (SELECT * FROM fct_incidents) SELECT count(*) AS n FROM f")
     assert rows.collect()[0].n == read_table(spark, sf_dir, "landed_incidents").count()
 
@@ -186,7 +267,9 @@ def test_retrieve_falls_back_with_warning(spark, sf_dir):
 def test_summary_format(spark):
     raw = _raw(spark, [dict(incident_id="x", timestamp=dt.datetime(2026, 6, 30, 1), server_id="APP-1", region="",
                             event_type="cpu_spike", severity="WARNING", cpu_percent=95.0,
-                            ingested_at=dt.datetime(2026, 6, 30, 1, 0, 5))])
+                            memory_percent=12345678.0, api_latency_ms=0.0005, ingested_at=dt.datetime(2026, 6, 30, 1, 0, 5))])
     s = retrieval.incident_summaries(models.enrich(raw), F.lit(dt.datetime(2026, 6, 29)).cast("timestamp_ntz"))
     assert s.collect()[0].summary == ("Incident x on server APP-1 in region None with event_type cpu_spike and "
-                                      "severity WARNING. Metrics: cpu=95.0, memory=None, api_latency_ms=None.")
+                                      "severity WARNING. Metrics: cpu=95.0, memory=12345678.0, api_latency_ms=0.0005.")
+    midnight = F.lit(dt.datetime(2026, 6, 30, 1, 0, 5)).cast("timestamp_ntz")
+    assert retrieval.incident_summaries(models.enrich(raw), midnight).count() == 0
