@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -191,17 +192,25 @@ class _Join:
         kind = self.docs.schema["id"].dataType.simpleString()
         described = stash(self.docs.mapInArrow(_describe_sets(size), f"id {kind}, {TEXT_HASH} long, n long, node long, sketch binary, cells int"), "sets")
         self.sets = described.where("cells is null").drop("cells")
-        self.nodes = stash(self.sets.select("node", TEXT_HASH, "n", "sketch").dropDuplicates(["node"]), "nodes")
         self.frequent = frequent_cells(described)
 
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """A row per different set, with the hash of a text that has it."""
+        return stash(self.sets.select("node", TEXT_HASH, "n", "sketch").dropDuplicates(["node"]), "nodes")
+
     def groups(self) -> DataFrame:
-        """Documents by common signature, with the smallest node of each (salted) group."""
+        """Documents by common signature, each with the smallest node of its (salted) group as ``first``.
+
+        The smallest itself has none. A group of two is just its pair, without the signature.
+        """
         found = self.docs.select("text").mapInArrow(_signatures(self.size, self.percent, self.frequent), "signature long, hot boolean, node long")
         salted = found.withColumn("salt", F.when(F.col("hot"), F.pmod("node", F.lit(SALTS))).otherwise(0))
         together = Window.partitionBy("signature", "salt")
         salted = salted.withColumns({"first": F.min("node").over(together), "last": F.max("node").over(together), "members": F.count("*").over(together)})
-        salted = salted.where("hot or first != last").withColumn("several", F.expr("hot or members > 2"))
-        return stash(salted.select("signature", "hot", "node", "first", "several"), "signatures")
+        salted = salted.withColumn("several", F.expr("hot or members > 2")).where("hot or first != last and (several or node != first)")
+        return stash(salted.select(F.when(F.col("several"), F.col("signature")).alias("signature"), "hot", "node",
+                                   F.when(F.col("node") != F.col("first"), F.col("first")).alias("first")), "signatures")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``a``, ``b``) of nodes that are similar."""
@@ -247,7 +256,7 @@ class _Join:
 
         Signatures of two documents are left out: one has been compared with the other.
         """
-        rooted = groups.where("several").select("signature", "node").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = groups.where("signature is not null").select("signature", "node").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
         open_groups = rooted.groupBy("signature").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
         open_groups = open_groups.where("low != high").select("signature", "low", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("parts"))
         rows = rooted.join(open_groups, "signature").join(self.nodes.select("node", "n", "sketch"), "node")
@@ -273,8 +282,8 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         raise ValueError("two similar sets are only sure to share a signature from 75 percent on")
     join = _Join(docs, doc_id, text, size, percent)
     groups = join.groups()
-    stars = groups.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    hot = groups.where("hot and node = first").select("signature", "node").distinct()
+    stars = groups.where("first is not null").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    hot = groups.where("hot and first is null").select("signature", "node").distinct()
     hot = hot.withColumn("first", F.min("node").over(Window.partitionBy("signature"))).where("node != first")
     stars = stars.union(hot.select("first", "node")).distinct()
     components = connected_components(join.similar(stars))
