@@ -49,6 +49,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 to a TIMESTAMP_NTZ, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), ts)
+
+
 def whole_hours_between(start: Column, end: Column) -> Column:
     """Hour boundaries crossed from start to end: truncate both, then subtract."""
     return F.timestamp_diff("HOUR", hour_bucket(start), hour_bucket(end))

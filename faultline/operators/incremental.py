@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import models
 from faultline.functions.time import hour_bucket, ntz
+from faultline.session import is_written, stash
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,11 +53,13 @@ def inc_fct_incidents(target_fact: DataFrame, new_events: DataFrame, counters: D
 
 
 def inc_incident_metrics(target: DataFrame, stg_incidents_all: DataFrame, high_water: dt.datetime | None,
-                         mode: str = "exact") -> DataFrame:
+                         mode: str = "exact", staged_before: DataFrame | None = None) -> DataFrame:
     """Refresh server-hour counters touched by rows loaded at or after the high-water mark.
 
     exact: recompute the touched (server, hour) keys over all staged
-    incidents and upsert them (equal to a full refresh). literal: count only
+    incidents and upsert them. ``staged_before``, the incidents as they were
+    before the load, adds the hours that reloaded incidents have left; with
+    it the result equals a full refresh. literal: count only
     the new rows (strictly after the mark) and let them replace stored keys.
     """
     if mode == "literal":
@@ -65,8 +68,12 @@ def inc_incident_metrics(target: DataFrame, stg_incidents_all: DataFrame, high_w
         return merge_upsert(target, delta, ["server_id", "incident_hour"])
     if high_water is None:
         return models.server_hour_counters(stg_incidents_all)
-    touched = stg_incidents_all.where(F.col("ingested_at") >= ntz(high_water)).select(
-        "server_id", "incident_hour").distinct()
+    loaded = stg_incidents_all.where(F.col("ingested_at") >= ntz(high_water))
+    touched = loaded.select("server_id", "incident_hour")
+    if staged_before is not None:
+        replaced = staged_before.join(loaded.select("incident_id"), "incident_id", "left_semi")
+        touched = touched.union(replaced.select("server_id", "incident_hour"))
+    touched = touched.distinct()
     recomputed = models.server_hour_counters(_null_safe_semi(stg_incidents_all, touched,
                                                              ["server_id", "incident_hour"]))
     stale = _null_safe_semi(target, touched, ["server_id", "incident_hour"])
@@ -113,6 +120,34 @@ def write_refreshed_partitions(df: DataFrame, table_path: str, partition_col: st
      .partitionBy(partition_col).parquet(table_path))
 
 
+def refresh_mart(raw: DataFrame, folder: str) -> DataFrame:
+    """Load ``raw`` into the hourly server mart kept in ``folder`` and return the mart.
+
+    The first load counts every row; later ones count rows whose
+    (incident_id, timestamp) is new. Both the mart and the events behind it
+    are laid out by date, and a load reads and rewrites only the dates of its
+    new rows. The events are stored last, so a load that broke off can be
+    run again.
+    """
+    spark, keys = raw.sparkSession, ["incident_id", "timestamp"]
+    events_path, mart_path = f"{folder}/events", f"{folder}/mart"
+    rows = models.stg_events(raw).withColumn("event_date", F.to_date("timestamp"))
+    staged = spark.read.schema(rows.schema).parquet(events_path) if is_written(spark, events_path) else None
+    fresh = stash(rows if staged is None else _null_safe_anti(rows, staged, keys), "fresh-events")
+    dates = fresh.select("event_date").distinct()
+    events = fresh if staged is None else fresh.unionByName(staged.join(dates, "event_date", "left_semi"))
+    changed = models.mart_dashboard(models.fct_metrics(events)).withColumn("event_date", F.to_date("hour_bucket"))
+    if staged is not None:
+        stored = spark.read.schema(changed.schema).parquet(mart_path).join(dates, "event_date", "left_semi")
+        hours = ["server_id", "hour_bucket"]
+        touched = fresh.select("server_id", hour_bucket(F.col("timestamp")).alias("hour_bucket"))
+        changed = _null_safe_anti(stored, touched, hours).unionByName(_null_safe_semi(changed, touched, hours))
+    changed = stash(changed, "changed-hours")
+    write_refreshed_partitions(changed.repartitionByRange("event_date", "server_id", "hour_bucket"), mart_path)
+    fresh.repartitionByRange("event_date", "timestamp").write.mode("append").partitionBy("event_date").parquet(events_path)
+    return spark.read.schema(changed.schema).parquet(mart_path).drop("event_date")
+
+
 def retention(df: DataFrame, as_of: dt.datetime, days: int = 30, date_col: str = "event_date") -> DataFrame:
     """Rows whose date is on or after date(as_of) - days; a partition filter on date-laid-out tables."""
     return df.where(F.col(date_col) >= F.lit(as_of.date() - dt.timedelta(days=days)))

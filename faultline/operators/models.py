@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.regions import clean_region, region_key
+from faultline.functions.regions import clean_region, region_key, strip_spaces
 from faultline.functions.time import hour_bucket
 from faultline.sources.tables import RAW_COLUMNS
 
@@ -60,15 +60,21 @@ def stg_incidents(raw: DataFrame) -> DataFrame:
 
 
 def incidents_cleaned(raw: DataFrame) -> DataFrame:
-    """Every normalized row with its dedup rank; rank 1 is the canonical row."""
-    w = Window.partitionBy("incident_id").orderBy(F.col("ingested_at").desc())
-    return raw.select(
-        *RAW_COLUMNS,
-        F.to_date("timestamp").alias("incident_date"),
-        F.hour("timestamp").alias("incident_hour"),
-        clean_region(F.col("region")).alias("region_clean"),
-        F.row_number().over(w).alias("dedup_rank"),
-    )
+    """Every landed row with normalized values and its rank among the loads of its incident.
+
+    Rank 1 is the latest load. Server ids are upper-cased and types
+    lower-cased, both without outer spaces; blank metadata becomes ``{}``.
+    """
+    loads = Window.partitionBy("incident_id").orderBy(F.col("ingested_at").desc())
+    metadata = strip_spaces(F.col("metadata"))
+    cleaned = {
+        "server_id": F.upper(strip_spaces(F.col("server_id"))),
+        "region": clean_region(F.col("region")),
+        "event_type": F.lower(strip_spaces(F.col("event_type"))),
+        "severity": F.upper(strip_spaces(F.col("severity"))),
+        "metadata": F.when(metadata != "", metadata).otherwise("{}"),
+    }
+    return raw.select(*RAW_COLUMNS, F.row_number().over(loads).alias("dedup_rank")).withColumns(cleaned)
 
 
 def server_hour_counters(stg_inc: DataFrame) -> DataFrame:

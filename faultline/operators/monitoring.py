@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.time import instant, ntz, seconds_between, utc_date
+from faultline.functions.time import hour_bucket, instant, ntz, seconds_between, utc_date
 
 MONITORING_MARKERS = ("QUERY_HISTORY", "ACCOUNT_USAGE")
 
@@ -143,3 +143,54 @@ def source_freshness(sources: dict[str, DataFrame], as_of: dt.datetime, warn_min
     return out.select("source", "max_ingested_at", age.alias("age_minutes"),
                       F.when(F.col("max_ingested_at").isNull() | (age > warn_minutes), "warn").otherwise("pass")
                       .alias("status"))
+
+
+def latency_percentiles(raw: DataFrame) -> DataFrame:
+    """Per hour of load time: exact percentiles of the seconds from event to load.
+
+    Equal latencies are counted first, so an hour's state is one entry per distinct latency.
+    """
+    latency = seconds_between(F.col("timestamp"), F.col("ingested_at"))
+    counts = raw.groupBy(hour_bucket(F.col("ingested_at")).alias("load_hour"), latency.alias("_seconds")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    hours = counts.groupBy("load_hour").agg(
+        F.sum("_n").alias("row_count"), F.percentile("_seconds", [0.5, 0.95, 0.99], F.col("_n")).alias("_p"))
+    return hours.select("load_hour", "row_count", *[F.col("_p")[i].alias(f"p{p}_seconds")
+                                                    for i, p in enumerate((50, 95, 99))])
+
+
+def _by_hour(spans: DataFrame) -> DataFrame:
+    """Cut spans (``_from`` to ``_to``, in microseconds) at full hours."""
+    hour = 3600 * 1_000_000
+    cut = spans.withColumn("_hour", F.explode(F.sequence(F.floor(F.col("_from") / hour), F.floor((F.col("_to") - 1) / hour))))
+    return cut.withColumns({"_from": F.greatest("_from", F.col("_hour") * hour),
+                            "_to": F.least("_to", (F.col("_hour") + 1) * hour)})
+
+
+def attribute_costs(log: DataFrame, metering: DataFrame) -> DataFrame:
+    """Share each metered span's credits among its warehouse's users by the running time of their queries.
+
+    Credits of spans without a query are idle. Queries and spans meet in an
+    interval join by warehouse and hour, which spreads a busy warehouse out.
+    """
+    span = ["warehouse_name", "start_time", "end_time"]
+    metered = metering.groupBy(*span).agg(F.sum("credits_used").alias("credits"))
+    spans = _by_hour(metered.select(*span, "credits", F.unix_micros("start_time").alias("_from"),
+                                    F.unix_micros("end_time").alias("_to")).where("_from < _to"))
+    started = F.unix_micros("start_time")
+    runs = _by_hour(log.where("total_elapsed_time > 0 and warehouse_name is not null").select(
+        "query_id", "user_name", "warehouse_name", started.alias("_from"),
+        (started + F.col("total_elapsed_time") * 1000).alias("_to")))
+    runs = runs.withColumnsRenamed({"_from": "_run_from", "_to": "_run_to"})
+    overlap = F.least("_to", "_run_to") - F.greatest("_from", "_run_from")
+    used = spans.join(runs, ["warehouse_name", "_hour"]).withColumn("_used", overlap).where("_used > 0")
+    busy = used.groupBy(*span).agg(F.sum("_used").alias("_busy"))
+    who = [utc_date(F.col("start_time")).alias("usage_date"), F.col("warehouse_name"), F.col("user_name")]
+    per_query = used.join(busy, span).groupBy(*who, "query_id").agg(
+        F.sum(F.col("credits") * F.col("_used") / F.col("_busy")).alias("credits"))
+    charged = per_query.groupBy("usage_date", "warehouse_name", "user_name", F.lit(False).alias("idle")).agg(
+        F.sum("credits").alias("credits"), F.count(F.lit(1)).alias("query_count"))
+    idle = metered.join(busy, span, "left_anti").groupBy(
+        who[0], "warehouse_name", F.lit(None).cast("string").alias("user_name"), F.lit(True).alias("idle")).agg(
+        F.sum("credits").alias("credits"), F.lit(0).cast("bigint").alias("query_count"))
+    return charged.unionByName(idle)

@@ -26,6 +26,19 @@ def _unpivot(one_row: DataFrame, names: list[str]) -> DataFrame:
         for n in names])).alias("_c")).select("_c.*")
 
 
+def percentile_at_most(value: Column, p: float, bound: float) -> Column:
+    """Whether the interpolated percentile of ``value`` is at most ``bound``; true without values.
+
+    Exact in constant memory: which side it falls on follows from how many
+    values reach the bound and, between two ranks, from their two neighbours.
+    """
+    within, n = value <= bound, F.count(value)
+    low, position = F.count_if(within), p * (F.count(value) - 1)
+    below, above = F.max(F.when(within, value)), F.min(F.when(~within, value))
+    between = below + (position - F.floor(position)) * (above - below) <= bound
+    return F.when((n == 0) | (position <= low - 1), True).when(F.floor(position) >= low, False).otherwise(between)
+
+
 def incident_suite(fact: DataFrame, as_of: dt.datetime, min_daily_rows: int = 1_000_000,
                    cpu_range: tuple[float, float] = (0, 100), latency_p99_range: tuple[float, float] = (0, 5000),
                    null_columns: tuple[str, ...] = ("cpu_percent", "memory_percent", "api_latency_ms",
@@ -34,7 +47,8 @@ def incident_suite(fact: DataFrame, as_of: dt.datetime, min_daily_rows: int = 1_
     """The eight expectations on the incident fact, one row per check."""
     today = F.lit(as_of.date())
     floor_date = F.lit((as_of - dt.timedelta(hours=48)).date())
-    p99 = F.percentile(F.col("api_latency_ms"), 0.99)
+    latency, (p99_low, p99_high) = F.col("api_latency_ms"), latency_p99_range
+    p99_fits = percentile_at_most(latency, 0.99, p99_high) & percentile_at_most(-latency, 0.01, -p99_low)
     rows = fact.agg(
         F.count_if(F.col("incident_id").isNull()).alias("_null_ids"),
         F.count_if((F.col("event_date") < floor_date) | (F.col("event_date") > today))
@@ -44,7 +58,7 @@ def incident_suite(fact: DataFrame, as_of: dt.datetime, min_daily_rows: int = 1_
         F.count_if(F.col("region_key").isNull() | ~F.col("region_key").isin(1, 2, 3)).alias("region_allowed_values"),
         F.count_if(F.col("cpu_percent").isNotNull() & ~F.col("cpu_percent").between(*cpu_range))
         .alias("cpu_values_between_0_and_100"),
-        F.when(p99.isNotNull() & ~p99.between(*latency_p99_range), 1).otherwise(0)
+        F.when(p99_fits, 0).otherwise(1)
         .alias("api_latency_99th_percentile_0_to_5000ms"),
         F.count_if(reduce(lambda a, b: a & b, [F.col(c).isNull() for c in null_columns]))
         .alias("no_rows_with_all_metrics_null"))
@@ -180,3 +194,28 @@ def table_profile(raw: DataFrame, rejected: DataFrame, loads: DataFrame, as_of:
     rate = ratio(F.col("issue_count"), F.col("row_count"))
     return out.select("table_name", "row_count", "issue_count", rate.alias("issue_rate"), (rate > 0.05).alias("flagged"),
                       F.datediff(F.lit(as_of.date()), F.col("_last")).alias("days_since_load"))
+
+
+# From which value on the event producer calls an event WARNING and CRITICAL, by the metric of its type.
+SEVERITY_THRESHOLDS = {
+    "cpu_spike": ("cpu_percent", 80, 95),
+    "memory_full": ("memory_percent", 85, 95),
+    "api_latency": ("api_latency_ms", 800, 2500),
+}
+
+
+def severity_disagreements(raw: DataFrame) -> DataFrame:
+    """Landed rows whose severity is not the one that their metric calls for.
+
+    Rows without the metric of their type cannot be judged and are left out.
+    """
+    value = expected = F.lit(None)
+    for kind, (metric, warning, critical) in SEVERITY_THRESHOLDS.items():
+        is_kind = F.col("event_type") == kind
+        level = F.when(F.col(metric) >= critical, "CRITICAL").when(F.col(metric) >= warning, "WARNING").otherwise("INFO")
+        value, expected = F.when(is_kind, F.col(metric)).otherwise(value), F.when(is_kind, level).otherwise(expected)
+    judged = raw.withColumns({"metric_value": value, "expected_severity": expected})
+    judged = judged.where(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
+    return judged.where(~F.upper("severity").eqNullSafe(F.col("expected_severity"))).select(
+        "incident_id", "timestamp", "server_id", "event_type", "metric_value", "severity", "expected_severity",
+        "ingested_at")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.operators.models import COUNTER_COLUMNS, METRICS
+from faultline.operators.models import COUNTER_COLUMNS, METRICS, enrich, latest_per_key
 from faultline.sources.tables import RAW_COLUMNS
 
 FACT_FIELD_COLUMNS = RAW_COLUMNS + ["region_key", "event_date"] + COUNTER_COLUMNS
@@ -51,17 +51,31 @@ def _number(name: str) -> Column:
     return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
-def incident_summaries(fact: DataFrame, since: Column) -> DataFrame:
-    """One sentence per fact row loaded after ``since``."""
-    rows = fact.where(F.col("ingested_at") > since)
+def summary_text() -> Column:
+    """One sentence on a fact row."""
     region = F.when(F.col("region").isNotNull() & (F.col("region") != ""), F.col("region")).otherwise(
         _text(F.col("region_key")))
-    summary = F.concat(
+    return F.concat(
         F.lit("Incident "), _text(F.col("incident_id")), F.lit(" on server "), _text(F.col("server_id")),
         F.lit(" in region "), region, F.lit(" with event_type "), _text(F.col("event_type")),
         F.lit(" and severity "), _text(F.col("severity")), F.lit(". Metrics: cpu="), _text(_number("cpu_percent")),
         F.lit(", memory="), _text(_number("memory_percent")), F.lit(", api_latency_ms="), _text(_number("api_latency_ms")), F.lit("."))
-    return rows.withColumn("summary", summary)
+
+
+def incident_summaries(fact: DataFrame, since: Column) -> DataFrame:
+    """One sentence per fact row loaded after ``since``."""
+    return fact.where(F.col("ingested_at") > since).withColumn("summary", summary_text())
+
+
+def audit_index(index: DataFrame, raw: DataFrame) -> DataFrame:
+    """Whether each index record still describes its incident's latest load: current, outdated or orphan."""
+    known = raw.join(index.select(F.col("record_id").alias("incident_id")), "incident_id", "left_semi")
+    latest = latest_per_key(enrich(known), ["incident_id"], [F.col("ingested_at").desc()]).select(
+        F.col("incident_id").alias("record_id"), summary_text().alias("current_text"))
+    status = F.when(F.col("current_text").isNull(), "orphan").when(
+        F.col("text").eqNullSafe(F.col("current_text")), "current").otherwise("outdated")
+    return index.select("record_id", "text", F.col("vector").isNotNull().alias("has_vector")).join(
+        latest, "record_id", "left").select("record_id", status.alias("status"), "has_vector", "current_text")
 
 
 def index_records(summaries: DataFrame) -> DataFrame:

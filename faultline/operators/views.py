@@ -166,13 +166,12 @@ def top_servers_30d(raw: DataFrame, as_of: dt.datetime, k: int = 10) -> DataFram
     return top.select("rank", "server_id", "incident_count")
 
 
-def incidents_since(fact: DataFrame, servers: DataFrame | None, start: dt.date) -> DataFrame:
-    """Seven fact columns from a start date, optionally with server_name by inner join."""
-    rows = fact.where(F.col("event_date") >= F.lit(start)).select(
-        "incident_id", "timestamp", "server_id", "region_key", "event_type", "severity", "event_date")
-    if servers is None:
-        return rows
-    return rows.join(servers.select("server_id", "server_name"), "server_id", "inner")
+def incidents_since(enriched: DataFrame, servers: DataFrame, start: dt.date) -> DataFrame:
+    """Incidents of named servers from a start date on, with their metrics and the server's name."""
+    rows = enriched.where(F.col("event_date") >= F.lit(start))
+    return rows.join(servers.select("server_id", "server_name"), "server_id").select(
+        "event_date", "server_id", "server_name", "event_type", "severity", "cpu_percent", "memory_percent",
+        "api_latency_ms")
 
 
 def server_cpu_by_region(enriched: DataFrame, regions: DataFrame, start: dt.date) -> DataFrame:

@@ -94,6 +94,11 @@ def runbook_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rag.runbook_lookup(read_table(spark, data_dir, "landed_incidents"), read_table(spark, data_dir, "runbooks"))
 
 
+def audit_retrieval_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which index records no longer describe their incident."""
+    return rag.audit_index(read_table(spark, data_dir, "index_snapshot"), read_table(spark, data_dir, "landed_incidents"))
+
+
 def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     """Numbers of the complete snapshots in ``folder``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshot=*/_SUCCESS")
@@ -116,4 +121,5 @@ def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame | None:
 __all__ = [
     "incident_summaries", "refresh_retrieval_index", "embed_incident_texts", "vector_topk", "keyword_topk",
     "retrieve_similar", "incident_digest", "build_prompt_context", "answer_incident_questions", "runbook_lookup",
+    "audit_retrieval_index",
 ]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.plans import assistant, commerce, dashboards, incidents, operations, reliability, streams, tools
+from faultline.plans import assistant, commerce, dashboards, incidents, operations, publishing, reliability, streams, tools
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -16,5 +16,5 @@ def _register(module) -> None:
         QUERIES[name] = getattr(module, name)
 
 
-for _m in (incidents, reliability, dashboards, commerce, operations, tools, streams, assistant):
+for _m in (incidents, reliability, dashboards, commerce, operations, tools, streams, assistant, publishing):
     _register(_m)

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.time import ntz
-from faultline.operators import models, views
+from faultline.operators import forecast, models, patterns, views
+from faultline.operators import incremental as inc
 from faultline.plans.star import Star
+from faultline.session import work_dir
 from faultline.sources.tables import RAW_COLUMNS
 
 AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
 SINCE_DATE = dt.date(2026, 6, 1)
 CPU_SINCE_DATE = dt.date(2026, 6, 24)
+FORECAST_FROM = dt.datetime(2026, 6, 24)
+MART_CUT = dt.datetime(2026, 6, 20, 10, 30)
 SLICE_TYPES = ["cpu_spike", "memory_full"]
 SLICE_SERVERS = ["APP-001", "APP-002"]
 
@@ -117,6 +121,46 @@ def approx_distinct_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_type_server_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.hourly_type_server_slice(Star.load(spark, data_dir).raw, SLICE_TYPES, SLICE_SERVERS, AS_OF)
 
+
+def incidents_cleaned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned staging table to the new folder ``out``, by date and within it by region and time."""
+    out = out or f"{work_dir(spark, 'cleaned')}/incidents"
+    rows = models.incidents_cleaned(Star.load(spark, data_dir).raw)
+    dated = rows.withColumn("event_date", F.to_date("timestamp"))
+    order = ["event_date", "region", "timestamp"]
+    dated.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("event_date").parquet(out)
+    return spark.read.schema(dated.schema).parquet(out).select(*rows.columns)
+
+
+def incidents_since(spark: SparkSession, data_dir: str, since: dt.date = SINCE_DATE) -> DataFrame:
+    s = Star.load(spark, data_dir)
+    return views.incidents_since(s.enriched, s.servers, since)
+
+
+def incident_chain(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
+    """Chains of critical incidents per server."""
+    return patterns.incident_chains(Star.load(spark, data_dir).stg_incidents, gap)
+
+
+def mine_event_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which event types tend to come shortly before which others on servers of the same number."""
+    return patterns.event_precursors(Star.load(spark, data_dir).stg_incidents)
+
+
+def forecast_incident_volume(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """A week's hourly incident counts per event type, forecast and actual."""
+    return forecast.hourly_volume(Star.load(spark, data_dir).stg_incidents, cutoff)
+
+
+def refresh_dashboard_mart(spark: SparkSession, data_dir: str, folder: str | None = None,
+                           cut: dt.datetime = MART_CUT) -> DataFrame:
+    """The hourly server mart in ``folder`` after a load of the rows before ``cut`` and one of the others."""
+    folder = folder or work_dir(spark, "mart")
+    raw, loaded = Star.load(spark, data_dir).raw, F.col("ingested_at")
+    inc.refresh_mart(raw.where(loaded < ntz(cut)), folder)
+    return inc.refresh_mart(raw.where(loaded >= ntz(cut)), folder)
+
+
 __all__ = [
     "refresh_star_schema",
     "dedup_incidents",
@@ -138,4 +182,10 @@ __all__ = [
     "server_cpu_by_region",
     "approx_distinct_servers",
     "hourly_type_server_slice",
+    "incidents_cleaned",
+    "incidents_since",
+    "incident_chain",
+    "mine_event_precursors",
+    "forecast_incident_volume",
+    "refresh_dashboard_mart",
 ]

@@ -135,7 +135,22 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "load_runs"), ISSUES_AS_OF)
 
 
+def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.latency_percentiles(read_table(spark, data_dir, "landed_incidents"))
+
+
+def attribute_warehouse_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits per day, warehouse and user, and what idle hours cost."""
+    return mon.attribute_costs(read_table(spark, data_dir, "query_history"),
+                               read_table(spark, data_dir, "warehouse_metering"))
+
+
+def severity_classification_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.severity_disagreements(read_table(spark, data_dir, "landed_incidents"))
+
+
 __all__ = [
+    "ingest_latency_percentiles", "attribute_warehouse_costs", "severity_classification_check",
     "consumer_lag", "ingest_window_stats", "ingest_health_probe", "load_stats", "slowest_queries",
     "query_time_breakdown", "slow_query_log", "daily_credit_quota", "source_freshness", "run_quality_suite",
     "model_column_tests", "reconcile_counts", "date_gaps", "issue_breakdown", "table_profile",

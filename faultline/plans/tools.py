@@ -98,7 +98,8 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = inc.new_stg_events(staged_a, raw)
     counters_a = models.server_hour_counters(models.stg_incidents(first))
     high_water = LOAD_CUT
-    counters = inc.inc_incident_metrics(counters_a, models.stg_incidents(raw), high_water, mode="exact")
+    counters = inc.inc_incident_metrics(counters_a, models.stg_incidents(raw), high_water, mode="exact",
+                                        staged_before=models.stg_incidents(first))
     fact = inc.inc_fct_incidents(fact_a, fresh, counters)
     return fact.select("incident_id", "timestamp", "server_id", "region", "event_type", "severity", "ingested_at",
                        "region_key", "event_date", *models.COUNTER_COLUMNS)

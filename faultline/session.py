@@ -68,6 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write has left a table at ``path``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root, created through Spark's file system layer."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
