@@ -214,13 +214,16 @@ class _Join:
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``a``, ``b``) of nodes that are similar."""
-        for side in "ab":
-            pairs = pairs.join(self.nodes.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in (TEXT_HASH, "n", "sketch")]), side)
+        def about(side: str, *columns: str) -> DataFrame:
+            return self.nodes.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
+
         alike = F.arrow_udf(lambda a, b: pa.array(np.bitwise_count(_bits(a) ^ _bits(b)).sum(axis=1).astype(np.int64)), "long")
         total = F.col("a_n") + F.col("b_n")
         most = total - 2 * F.ceil(self.percent * total / (100 + self.percent))
         sizes = 100 * F.least("a_n", "b_n") >= self.percent * F.greatest("a_n", "b_n")
-        pairs = pairs.where(sizes).where(alike("a_sketch", "b_sketch") <= most)
+        # Sizes rule out most pairs before any has to carry a sketch through a shuffle.
+        pairs = pairs.join(about("a", "n"), "a").join(about("b", "n", TEXT_HASH, "sketch"), "b").where(sizes)
+        pairs = pairs.join(about("a", TEXT_HASH, "sketch"), "a").where(alike("a_sketch", "b_sketch") <= most)
         pairs = stash(pairs.select("a", "b", f"a_{TEXT_HASH}", f"b_{TEXT_HASH}", most.alias("most")), "pairs")
         wanted = pairs.select(F.col("a").alias("node"), F.col(f"a_{TEXT_HASH}").alias(TEXT_HASH)).union(pairs.select("b", f"b_{TEXT_HASH}")).distinct()
         texts = self.docs.where(in_any(F.col(TEXT_HASH), wanted, TEXT_HASH)).select(TEXT_HASH, "text").join(wanted, TEXT_HASH).select("node", "text")
