@@ -19,8 +19,6 @@ from faultline.functions.scores import count_sev, health_aggs, health_index, hea
 from faultline.functions.time import hour_bucket
 from faultline.operators.models import METRICS
 
-EPOCH = dt.datetime(1970, 1, 1)
-
 
 def _eq_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     conds = [left[c].eqNullSafe(right[c]) for c in cols]
@@ -121,45 +119,32 @@ def incident_growth(fact: DataFrame, start: dt.date, end: dt.date, shift_days: i
                       ratio(c - p, p, default=None).alias("growth_pct"))
 
 
-def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(EPOCH.isoformat(" "))), ts)
-
-
-def critical_resolutions(fact: DataFrame, by: list[str]) -> DataFrame:
-    """Each CRITICAL row with its resolution time, within its group and server.
+def hours_to_resolve(fact: DataFrame, by: list[str]) -> DataFrame:
+    """Each CRITICAL row that is resolved, with the whole hours until then.
 
     The resolution is the earliest strictly later non-CRITICAL row (NULL
     severity counts as non-critical) of the same server in the same group.
-    Work is split by (group, server, hour): a running minimum in reverse
-    time order finds the answer inside the hour, and for rows without one
-    the earliest non-critical time of the server's later hours comes from
-    a small window over per-hour summaries. A server holding a large share
-    of the rows is therefore spread over many tasks, and no frame is
-    re-evaluated per row.
+    As only whole hours count, a row before its hour's last non-critical
+    time takes 0 hours, and any other lasts until the server's next hour
+    with a non-critical row. So only the summaries of hours are sorted, and
+    a server with many rows is spread over its hours.
     """
     keys = [*by, "server_id"]
-    base = (fact.where(F.col("server_id").isNotNull())
-            .select(*keys, "timestamp", F.upper(F.col("severity")).alias("_sev"))
-            .withColumn("_crit", F.coalesce(F.col("_sev") == "CRITICAL", F.lit(False)))
-            .withColumn("_hb", hour_bucket(F.col("timestamp")))
-            .withColumn("_neg", -_micros(F.col("timestamp"))))
-    non_crit_ts = F.when(~F.col("_crit"), F.col("timestamp"))
-    w_local = Window.partitionBy(*keys, "_hb").orderBy("_neg").rangeBetween(Window.unboundedPreceding, -1)
-    local = base.withColumn("_local", F.min(non_crit_ts).over(w_local)).where("_crit")
-    chunks = base.groupBy(*keys, "_hb").agg(F.min(non_crit_ts).alias("_first"))
-    w_later = Window.partitionBy(*keys).orderBy(F.col("_hb").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_later", F.min("_first").over(w_later)).select(*keys, "_hb", "_later")
-    joined = join_on(local, chunks, [*keys, "_hb"], "left")
-    resolved_at = F.coalesce(F.col("_local"), F.col("_later"))
-    return joined.select(*by, "server_id", "timestamp", resolved_at.alias("resolved_at"))
+    rows = fact.where(F.col("server_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *keys, "timestamp", hour_bucket(F.col("timestamp")).alias("_hour"),
+        F.coalesce(F.upper("severity") == "CRITICAL", F.lit(False)).alias("_critical"))
+    hours = rows.groupBy(*keys, "_hour").agg(F.max(F.when(~F.col("_critical"), F.col("timestamp"))).alias("_last"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("_next", F.min(F.when(F.col("_last").isNotNull(), F.col("_hour"))).over(later))
+    critical = join_on(rows.where("_critical"), hours, [*keys, "_hour"], "left")
+    taken = F.when(F.col("timestamp") < F.col("_last"), 0).otherwise(F.timestamp_diff("HOUR", F.col("_hour"), F.col("_next")))
+    return critical.select(*keys, "timestamp", taken.alias("hours")).where("hours is not null")
 
 
 def mttr(fact: DataFrame, by: list[str]) -> DataFrame:
     """critical_incidents, resolved_incidents and mean whole hours to resolve per group."""
-    res = critical_resolutions(fact, by).where(F.col("resolved_at").isNotNull())
-    hours = F.timestamp_diff("HOUR", hour_bucket(F.col("timestamp")), hour_bucket(F.col("resolved_at")))
-    resolved = res.groupBy(*by).agg(F.count(F.lit(1)).alias("resolved_incidents"),
-                                    F.avg(hours.cast("double")).alias("mttr_hours"))
+    resolved = hours_to_resolve(fact, by).groupBy(*by).agg(F.count(F.lit(1)).alias("resolved_incidents"),
+                                                           F.avg(F.col("hours").cast("double")).alias("mttr_hours"))
     crit = fact.groupBy(*by).agg(count_sev("CRITICAL").cast("bigint").alias("critical_incidents"))
     out = join_on(crit, resolved, by, "left") if by else crit.crossJoin(resolved)
     return out.select(*by, "critical_incidents",
