@@ -105,13 +105,17 @@ def inc_fct_metrics(target: DataFrame, stg_events_all: DataFrame, new_events: Da
     return _null_safe_anti(target, touched, keys).unionByName(recomputed.select(*target.columns))
 
 
-def lookback_refresh(loaded: DataFrame, source: DataFrame, days: int = 4) -> DataFrame:
-    """Reload dates from the loaded fact's latest date minus ``days``; keep older dates as loaded."""
-    last = loaded.agg(F.max("event_date").alias("_last"))
-    start = F.date_sub(F.col("_last"), days)
-    keep = loaded.crossJoin(F.broadcast(last)).where(F.col("event_date") < start).drop("_last")
-    fresh = source.crossJoin(F.broadcast(last)).where(F.col("event_date") >= start).drop("_last")
-    return keep.unionByName(fresh.select(*keep.columns))
+def lookback_refresh(source: DataFrame, table_path: str, days: int = 4) -> DataFrame:
+    """Reload the dates from the stored fact's latest one minus ``days``, and return the fact.
+
+    The fact is laid out by date: its latest date is found without reading
+    any column, and only the folders of reloaded dates are rewritten.
+    """
+    spark = source.sparkSession
+    last = spark.read.schema(source.schema).parquet(table_path).agg(F.max("event_date")).first()[0]
+    if last is not None:
+        write_refreshed_partitions(source.where(F.col("event_date") >= F.lit(last - dt.timedelta(days=days))), table_path)
+    return spark.read.schema(source.schema).parquet(table_path)
 
 
 def write_refreshed_partitions(df: DataFrame, table_path: str, partition_col: str = "event_date") -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.time import hour_bucket, instant, ntz, seconds_between, utc_date
+from faultline.session import is_written
 
 MONITORING_MARKERS = ("QUERY_HISTORY", "ACCOUNT_USAGE")
 
@@ -104,18 +105,17 @@ def slow_queries(log: DataFrame, threshold_ms: int = 150_000) -> DataFrame:
                        F.col("queued_provisioning_time").alias("queued_provisioning_time_ms"))
 
 
-def append_slow_queries(log: DataFrame, existing: DataFrame | None, run_at: dt.datetime, table_path: str,
-                        every: dt.timedelta = dt.timedelta(minutes=5), threshold_ms: int = 150_000) -> DataFrame:
-    """One scheduled run: queries started in the window before run_at, not yet logged, appended.
+def append_slow_queries(log: DataFrame, table_path: str, threshold_ms: int = 150_000) -> DataFrame:
+    """Append the slow queries that the table at ``table_path`` does not hold yet, and return the table.
 
-    Returns the appended rows; a rerun over the same window appends nothing.
+    A scheduled run passes the part of the log since its last run; a rerun appends nothing.
     """
-    window = log.where((F.col("start_time") >= instant(run_at - every)) & (F.col("start_time") < instant(run_at)))
-    new = slow_queries(window, threshold_ms)
-    if existing is not None:
-        new = new.join(existing.select("query_id"), "query_id", "left_anti")
+    spark, new = log.sparkSession, slow_queries(log, threshold_ms)
+    if is_written(spark, table_path):
+        logged = spark.read.schema(new.schema).parquet(table_path).select("query_id")
+        new = new.join(logged, "query_id", "left_anti")
     new.write.mode("append").parquet(table_path)
-    return new
+    return spark.read.schema(new.schema).parquet(table_path)
 
 
 def daily_credit_quota(metering: DataFrame, quota: float = 100.0) -> DataFrame:

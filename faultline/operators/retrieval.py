@@ -26,6 +26,8 @@ FACT_FIELD_COLUMNS = RAW_COLUMNS + ["region_key", "event_date"] + COUNTER_COLUMN
 EMBED_DIM = 32
 QUESTION_BLOCK = 2048
 RECORD_BLOCK = 50_000
+#: Questions scored at a time inside a block pair; bounds the score matrix to some 25 MB.
+QUESTION_SLICE = 64
 
 # What to do first about any kind of incident.
 STANDARD_ACTIONS = [
@@ -146,13 +148,16 @@ def vector_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame
         rm = np.vstack(rdf["rv"].to_numpy()).astype(np.float64)
         qn = np.linalg.norm(qm, axis=1, keepdims=True)
         rn = np.linalg.norm(rm, axis=1, keepdims=True)
-        sims = (qm @ rm.T) / np.where(qn == 0, 1, qn) / np.where(rn == 0, 1, rn).T
+        qm, rm = qm / np.where(qn == 0, 1, qn), rm / np.where(rn == 0, 1, rn)
         rids = rdf["record_id"].to_numpy().astype(str)
         rank_of_id = np.argsort(np.argsort(rids, kind="stable"), kind="stable")
         rows = []
-        for i, qid in enumerate(qdf["question_id"].to_numpy()):
-            order = np.lexsort((rank_of_id, -np.round(sims[i], 6)))[:k]
-            rows.extend((int(qid), rids[j], float(sims[i, j])) for j in order)
+        qids = qdf["question_id"].to_numpy()
+        for start in range(0, len(qids), QUESTION_SLICE):
+            part = slice(start, start + QUESTION_SLICE)
+            for qid, sims in zip(qids[part], qm[part] @ rm.T):
+                order = np.lexsort((rank_of_id, -np.round(sims, 6)))[:k]
+                rows.extend((int(qid), rids[j], float(sims[j])) for j in order)
         return pd.DataFrame(rows, columns=["question_id", "record_id", "score"])
 
     cands = q2.groupBy("_qb", "_rb").cogroup(r2.groupBy("_qb", "_rb")).applyInPandas(score, VECTOR_CANDIDATE)
@@ -165,7 +170,8 @@ def vector_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame
 
 
 KEYWORD_CANDIDATE = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("record_id", T.StringType()),
-                                  T.StructField("score", T.IntegerType()), T.StructField("_pos", T.LongType())])
+                                  T.StructField("score", T.IntegerType()), T.StructField("_file", T.StringType()),
+                                  T.StructField("_row", T.LongType())])
 
 
 def question_terms(question: Column) -> Column:
@@ -178,18 +184,19 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
     """For each question, the k records whose lower-cased text contains most of its terms.
 
     Zero scores are returned too; a question without terms gets the first
-    k records in stored order. Within a block pair one automaton holds the
-    terms of all the block's questions and each record text is scanned once.
+    k records in stored order: by file name, then by row in the file, so
+    ``index`` must be read from files. Within a block pair one automaton holds
+    the terms of all the block's questions and each record text is scanned once.
     """
     import ahocorasick
 
     qs = questions.select("question_id", question_terms(F.col("question")).alias("terms"))
-    rs = index.withColumn("_pos", F.monotonically_increasing_id()).select(
-        "record_id", F.lower(F.col("text")).alias("ltext"), "_pos")
+    rs = index.select("record_id", F.lower(F.col("text")).alias("ltext"),
+                      F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     q2, r2 = _block_pairs(qs, rs, "question_id", "record_id")
 
     def score(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["question_id", "record_id", "score", "_pos"]
+        cols = ["question_id", "record_id", "score", "_file", "_row"]
         if qdf.empty or rdf.empty:
             return pd.DataFrame({c: [] for c in cols})
         vocab: dict[str, int] = {}
@@ -197,26 +204,31 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
         for terms in qdf["terms"]:
             ids = [vocab.setdefault(t, len(vocab)) for t in (terms if terms is not None else [])]
             q_terms.append(ids)
-        hits = np.zeros((len(rdf), max(len(vocab), 1)), dtype=np.int32)
+        holders: list[list[int]] = [[] for _ in vocab]
         if vocab:
             auto = ahocorasick.Automaton()
             for term, tid in vocab.items():
                 auto.add_word(term, tid)
             auto.make_automaton()
             for r, text in enumerate(rdf["ltext"].fillna("")):
-                for _, tid in auto.iter(text):
-                    hits[r, tid] = 1
-        pos = rdf["_pos"].to_numpy()
+                for tid in {tid for _, tid in auto.iter(text)}:
+                    holders[tid].append(r)
+        found = [np.array(h, dtype=np.int64) for h in holders]
+        files, in_file = rdf["_file"].to_numpy(), rdf["_row"].to_numpy()
+        place = np.empty(len(rdf), dtype=np.int64)
+        place[np.lexsort((in_file, files.astype(str)))] = np.arange(len(rdf))
         rids = rdf["record_id"].to_numpy()
         rows = []
         for qid, ids in zip(qdf["question_id"].to_numpy(), q_terms):
-            sc = hits[:, ids].sum(axis=1) if ids else np.zeros(len(rdf), dtype=np.int64)
-            order = np.lexsort((pos, -sc))[:k]
-            rows.extend((int(qid), rids[j], int(sc[j]), int(pos[j])) for j in order)
+            sc = np.zeros(len(rdf), dtype=np.int64)
+            for tid in ids:
+                sc[found[tid]] += 1
+            order = np.lexsort((place, -sc))[:k]
+            rows.extend((int(qid), rids[j], int(sc[j]), files[j], int(in_file[j])) for j in order)
         return pd.DataFrame(rows, columns=cols)
 
     cands = q2.groupBy("_qb", "_rb").cogroup(r2.groupBy("_qb", "_rb")).applyInPandas(score, KEYWORD_CANDIDATE)
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("_pos"))
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "_file", "_row")
     top = cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return top.select("question_id", "rank", "record_id", "score")
 

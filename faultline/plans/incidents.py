@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions.time import ntz
 from faultline.operators import forecast, models, patterns, views
 from faultline.operators import incremental as inc
-from faultline.plans.star import Star
+from faultline.plans.star import Star, refresh_star_schema_tables
 from faultline.session import work_dir
 from faultline.sources.tables import RAW_COLUMNS
 
@@ -25,9 +25,14 @@ SLICE_SERVERS = ["APP-001", "APP-002"]
 FACT_COLUMNS = RAW_COLUMNS + ["region_key", "event_date"] + models.COUNTER_COLUMNS
 
 
-def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incident fact of a full refresh: every raw row, region key, date and pooled counters."""
-    return Star.load(spark, data_dir).fact.select(*FACT_COLUMNS)
+def refresh_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all tables of the star schema to ``out_dir`` (a fresh folder if not given) and return the fact.
+
+    The fact has every raw row with its region key, date and pooled counters.
+    """
+    star = Star.load(spark, data_dir)
+    paths = refresh_star_schema_tables(spark, star.raw, out_dir or work_dir(spark, "star"))
+    return spark.read.schema(star.fact.schema).parquet(paths["fct_incidents"]).select(*FACT_COLUMNS)
 
 
 def dedup_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,10 @@ def query_time_breakdown(spark: SparkSession, data_dir: str, out: str | None = N
     return rows
 
 
-def slow_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slow-query log as every five-minute run over the period leaves it (each query once)."""
-    return mon.slow_queries(read_table(spark, data_dir, "query_history"))
+def slow_query_log(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append new slow queries to the log at ``table`` (a fresh one if not given) and return it."""
+    return mon.append_slow_queries(read_table(spark, data_dir, "query_history"),
+                                   table or f"{work_dir(spark, 'slow-queries')}/log")
 
 
 def daily_credit_quota(spark: SparkSession, data_dir: str) -> DataFrame:

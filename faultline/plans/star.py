@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultline.functions.regions import dim_regions
 from faultline.operators import models
@@ -90,17 +89,10 @@ def refresh_star_schema_tables(spark: SparkSession, raw: DataFrame, out_dir: str
     fact = models.attach_counters(models.enrich(stg_ev), counters)
     (fact.repartitionByRange("event_date", "server_id", "timestamp")
      .sortWithinPartitions("event_date", "server_id", "timestamp")
-     .write.mode("overwrite").partitionBy("event_date").parquet(paths["fct_incidents"]))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("event_date").parquet(paths["fct_incidents"]))
     hourly = models.fct_metrics(stg_ev)
     hourly.write.mode("overwrite").parquet(paths["fct_metrics"])
     models.mart_dashboard(spark.read.parquet(paths["fct_metrics"])).write.mode("overwrite").parquet(
         paths["mart_dashboard"])
     return paths
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written fact back with its columns in model order."""
-    df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c != "event_date"]
-    idx = cols.index("region_key") + 1
-    return df.select(*cols[:idx], F.col("event_date"), *cols[idx:])

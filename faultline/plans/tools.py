@@ -82,8 +82,10 @@ def retention_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date after a four-day lookback reload: rows and rows loaded after the cut."""
     enriched = Star.load(spark, data_dir).enriched
-    loaded = enriched.where(F.col("ingested_at") < ntz(LOAD_CUT))
-    refreshed = inc.lookback_refresh(loaded, enriched, LOOKBACK_DAYS)
+    fact = f"{work_dir(spark, 'lookback')}/fact"
+    loaded = enriched.where((F.col("ingested_at") < ntz(LOAD_CUT)) & F.col("event_date").isNotNull())
+    inc.write_refreshed_partitions(loaded.repartitionByRange("event_date", "timestamp"), fact)
+    refreshed = inc.lookback_refresh(enriched.repartitionByRange("event_date", "timestamp"), fact, LOOKBACK_DAYS)
     return refreshed.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("ingested_at") >= ntz(LOAD_CUT)).alias("late_rows"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faultline.operators import lookups, measures, retrieval, validation
 from faultline.operators import incremental as inc
 from faultline.operators import models
-from faultline.plans import assistant, operations, streams, tools
+from faultline.plans import assistant, incidents, operations, streams, tools
 from faultline.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, read_table
 from faultline.streaming import continuous, ingest, sinks
 from faultline.session import work_dir
@@ -273,3 +273,48 @@ def test_summary_format(spark):
                                       "severity WARNING. Metrics: cpu=95.0, memory=12345678.0, api_latency_ms=0.0005.")
     midnight = F.lit(dt.datetime(2026, 6, 30, 1, 0, 5)).cast("timestamp_ntz")
     assert retrieval.incident_summaries(models.enrich(raw), midnight).count() == 0
+
+
+def test_questions_without_terms_get_the_first_stored_records(spark, tmp_path):
+    index = str(tmp_path / "index")
+    for name in ("b", "a", "c"):
+        rows = [(f"{name}{i}", "disk full") for i in range(3)]
+        spark.createDataFrame(rows, "record_id string, text string").coalesce(1).write.parquet(f"{index}/part={name}")
+    questions = spark.createDataFrame([(1, "why?"), (2, "disk or none")], "question_id long, question string")
+    got = retrieval.keyword_topk(spark.read.parquet(index), questions, k=4).orderBy("question_id", "rank").collect()
+    assert [(r.question_id, r.record_id) for r in got] == [(q, r) for q in (1, 2) for r in ("a0", "a1", "a2", "b0")]
+    assert [r.score for r in got] == [0] * 4 + [1] * 4
+
+
+def test_slow_queries_are_logged_once(spark, sf_dir, tmp_path):
+    table = str(tmp_path / "slow")
+    first = operations.slow_query_log(spark, sf_dir, table).count()
+    assert first > 0 and operations.slow_query_log(spark, sf_dir, table).count() == first
+
+
+def test_full_refresh_writes_every_table(spark, sf_dir, tmp_path):
+    rows = [incidents.refresh_star_schema(spark, sf_dir, str(tmp_path)).count() for _ in range(2)]
+    assert rows == [read_table(spark, sf_dir, "landed_incidents").count()] * 2
+    for table in ("stg_events", "stg_incidents", "stg_incident_metrics", "dim_regions", "dim_servers", "fct_metrics", "mart_dashboard"):
+        assert spark.read.parquet(str(tmp_path / table)).count() > 0, table
+
+
+def test_lookback_keeps_older_dates_as_loaded(spark, tmp_path):
+    def fact(*rows):
+        return spark.createDataFrame(rows, "incident_id string, event_date date")
+
+    old, edge, last = dt.date(2026, 6, 1), dt.date(2026, 6, 6), dt.date(2026, 6, 10)
+    table = str(tmp_path / "fact")
+    inc.write_refreshed_partitions(fact(("a", old), ("b", edge), ("c", last)), table)
+    source = fact(("a", old), ("late", old), ("b", edge), ("d", edge), ("c", last), ("e", dt.date(2026, 6, 11)))
+    got = inc.lookback_refresh(source, table, days=4)
+    assert sorted(r.incident_id for r in got.collect()) == ["a", "b", "c", "d", "e"]
+
+
+def test_resolution_times_in_whole_hours(spark):
+    start = dt.datetime(2026, 6, 1, 10, 0)
+    # Minutes after ten: critical rows at 5 and 40 with a calm one at 20, then calm again three hours later.
+    rows = [("CRITICAL", 5), (None, 20), ("critical", 40), ("CRITICAL", 100), ("INFO", 190), ("CRITICAL", 200)]
+    raw = _raw(spark, [dict(incident_id=str(m), timestamp=start + dt.timedelta(minutes=m), server_id="S", severity=s) for s, m in rows])
+    got = measures.hours_to_resolve(models.enrich(raw), []).orderBy("timestamp").collect()
+    assert [r.hours for r in got] == [0, 3, 2]
