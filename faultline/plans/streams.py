@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import validation as val
 from faultline.session import work_dir
-from faultline.sources.tables import stream_path, table_path
+from faultline.sources.tables import RAW_SCHEMA, stream_path, table_path
 from faultline.streaming import continuous as cont
 from faultline.streaming import ingest
 from faultline.streaming.sinks import read_latest
@@ -63,7 +63,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     q = cont.start_dedup(spark, cont.landed_stream(spark, stream_path(data_dir, "landed_incidents")),
                          f"{root}/stg_events", f"{root}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/stg_events").drop("batch_id")
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{root}/stg_events").select(*RAW_SCHEMA.names)
 
 
 def stream_enrich_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

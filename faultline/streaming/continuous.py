@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultline.functions.time import ntz, seconds_between, utc_wall
 from faultline.operators import models
 from faultline.operators.incremental import _null_safe_anti
 from faultline.sources.tables import RAW_SCHEMA
-from faultline.streaming.sinks import ensure_table, write_batch
+from faultline.streaming.sinks import with_retries, write_batch
 
 
 def landed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -27,16 +28,23 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 def start_dedup(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Continuous staging of events: the first landed row per (incident_id, timestamp) is appended.
 
-    Each batch keeps its earliest row per key, drops keys already staged
-    (a column-pruned anti join on the two key columns) and writes its own
-    batch folder, so a replayed batch does not duplicate rows.
+    Each batch keeps its earliest row per key and drops keys already staged.
+    The table is laid out by event date and batch: as the key holds the event
+    time, only the keys of the batch's own dates are read, and a replayed
+    batch overwrites its own folders.
     """
-    ensure_table(spark, target, RAW_SCHEMA)
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+    keys, layout = ["incident_id", "timestamp"], ["event_date", "batch_id"]
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*layout).parquet(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = models.latest_per_key(batch, ["incident_id", "timestamp"], [F.col("ingested_at").asc()])
-        staged = spark.read.parquet(target).where(F.col("batch_id") != batch_id).select("incident_id", "timestamp")
-        write_batch(_null_safe_anti(first, staged, ["incident_id", "timestamp"]), target, batch_id)
+        first = models.latest_per_key(batch, keys, [F.col("ingested_at").asc()]).withColumn("event_date", F.to_date("timestamp")).persist()
+        dates = [row.event_date for row in first.where("event_date is not null").select("event_date").distinct().collect()]
+        staged = spark.read.schema(schema).parquet(target).where(F.col("batch_id") != batch_id)
+        staged = staged.where(F.col("event_date").isin(dates) | F.col("event_date").isNull()).select(*keys)
+        fresh = _null_safe_anti(first, staged, keys).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        with_retries(lambda: fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(target))
+        first.unpersist()
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 

@@ -318,3 +318,19 @@ def test_resolution_times_in_whole_hours(spark):
     raw = _raw(spark, [dict(incident_id=str(m), timestamp=start + dt.timedelta(minutes=m), server_id="S", severity=s) for s, m in rows])
     got = measures.hours_to_resolve(models.enrich(raw), []).orderBy("timestamp").collect()
     assert [r.hours for r in got] == [0, 3, 2]
+
+
+def test_staged_events_stay_unique_over_batches_and_restarts(spark, tmp_path):
+    source, target, checkpoint = (str(tmp_path / name) for name in ("landed", "staged", "checkpoint"))
+    day = dt.datetime(2026, 6, 1, 23, 0)
+
+    def land_and_run(*events):
+        rows = [dict(incident_id=i, timestamp=t, ingested_at=day + dt.timedelta(days=3)) for i, t in events]
+        _raw(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        for _ in range(2):
+            continuous.start_dedup(spark, continuous.landed_stream(spark, source, max_files=1), target, checkpoint).awaitTermination()
+        return sorted(r.incident_id for r in spark.read.parquet(target).collect())
+
+    next_day = day + dt.timedelta(hours=2)
+    assert land_and_run(("a", day), ("a", day), ("b", next_day), ("n", None)) == ["a", "b", "n"]
+    assert land_and_run(("a", day), ("a", next_day), ("c", next_day), ("n", None)) == ["a", "a", "b", "c", "n"]
