@@ -274,13 +274,8 @@ def _bits(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
-def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
-    """A row per document: ``doc_id``, the text's hash, ``n_shingles`` and ``component_id``.
-
-    Two documents are linked if ``100 * shared >= percent * all`` for their
-    shingles; ``percent`` is 75 or more. ``component_id`` is the smallest id
-    that can be reached by links.
-    """
+def _rooted_sets(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+    """A row per document: ``id``, the text's hash, the measures of its set and the ``root`` of its component."""
     if percent < 75:
         raise ValueError("two similar sets are only sure to share a signature from 75 percent on")
     join = _Join(docs, doc_id, text, size, percent)
@@ -292,8 +287,17 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     components = connected_components(join.similar(stars))
     more = join.similar(join.unresolved(groups, components))
     components = connected_components(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    return join.sets.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
 
-    rooted = join.sets.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
+    """A row per document: ``doc_id``, the text's hash, ``n_shingles`` and ``component_id``.
+
+    Two documents are linked if ``100 * shared >= percent * all`` for their
+    shingles; ``percent`` is 75 or more. ``component_id`` is the smallest id
+    that can be reached by links.
+    """
+    rooted = _rooted_sets(docs, doc_id, text, size, percent)
     smallest = rooted.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
     return rooted.join(smallest, "root", "left").select(
         F.col("id").alias("doc_id"), TEXT_HASH, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
@@ -302,12 +306,17 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each component: that with the smallest id; of equal ids, any one.
 
-    Documents without shingles all stay. So does one without an id, if no linked document has one.
+    A document without an id stays if no linked document has one, and of several
+    such, any one. Documents without shingles all stay.
     """
-    linked = link_near_duplicates(docs, doc_id, text, size, percent)
-    groups = F.struct(F.col("component_id"), F.when(F.col("n_shingles") == 0, F.col(TEXT_HASH)))
-    kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(groups.alias("group")).agg(F.min(TEXT_HASH).alias(TEXT_HASH))
-    kept = kept.select(F.col("group.component_id").alias("__id"), F.col(TEXT_HASH).alias("__hash"))
+    rooted = _rooted_sets(docs, doc_id, text, size, percent)
+    # Documents without shingles are no component: each id and text stands for itself.
+    alone = F.when(F.col("n") == 0, F.struct("id", TEXT_HASH))
+    kept = rooted.groupBy("root", alone.alias("alone")).agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", TEXT_HASH)).alias("kept"))
+    kept = kept.select(F.col("kept.id").alias("__id"), F.col(f"kept.{TEXT_HASH}").alias("__hash"))
     rows = docs.join(kept, F.col(doc_id).eqNullSafe(F.col("__id")) & (text_hash(text) == F.col("__hash")), "left_semi")
-    repeated = linked.groupBy("doc_id", TEXT_HASH).count().where("count > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates([doc_id, text])
+    repeated = rooted.where("n > 0").groupBy("id", TEXT_HASH).count().where("count > 1")
+    if repeated.isEmpty():
+        return rows
+    blank = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return rows.withColumn("__blank", F.when(blank, F.monotonically_increasing_id())).dropDuplicates([doc_id, text, "__blank"]).drop("__blank")

@@ -66,7 +66,8 @@ def test_strings_of_earlier_documents_go(spark, monkeypatch, most_runs):
     assert as_set((i, n, s, bytes(k)) for i, n, s, k in found) == as_set(expected)
 
 
-def expected_components(rows):
+def expected_groups(rows):
+    """The set of each text, its group, and the smallest id of each group."""
     sets = []
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text or ""))
@@ -80,7 +81,12 @@ def expected_components(rows):
     smallest = defaultdict(list)
     for g, (doc_id, _) in zip(group, rows, strict=True):
         smallest[g] += [] if doc_id is None else [doc_id]
-    return [(doc_id, len(s), min(smallest[g], default=None)) for g, s, (doc_id, _) in zip(group, sets, rows, strict=True)]
+    return sets, group, {g: min(ids, default=None) for g, ids in smallest.items()}
+
+
+def expected_components(rows):
+    sets, group, smallest = expected_groups(rows)
+    return [(doc_id, len(s), smallest[g]) for g, s, (doc_id, _) in zip(group, sets, rows, strict=True)]
 
 
 def test_near_duplicates_match_all_pairs(spark):
@@ -108,8 +114,16 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.where("doc_id is not null").collect()]
-    assert sorted(ids) == sorted({c for _, _, c in expected_components(rows) if c is not None})
+    assert as_set(kept.select("doc_id").collect()) == as_set((i,) for i in expected_groups(rows)[2].values())
+
+
+def test_different_texts_without_an_id_or_under_one_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[2]), (5, texts[3]), (5, texts[4]), (5, texts[4]), (6, texts[4]),
+            (None, texts[5] + " more"), (None, texts[5]), (None, None), (None, None), (5, " "), (5, " ")]
+    kept = [(i, (t or "").removesuffix(" more")) for i, t in keep_one_of_each(documents(spark, rows)).select("doc_id", "text").collect()]
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (5, texts[3]), (5, texts[4]), (None, texts[5]), (None, ""), (None, ""), (5, " "), (5, " ")]
+    assert as_set(kept) == as_set(expected)
 
 
 def test_empty_tables(spark):
