@@ -3,11 +3,11 @@
 Three kinds are reported wherever they stand: assignments of a password,
 token or key (``assign``), access identifiers (``access``) and long
 hexadecimal runs (``hex``). Two kinds are weak: a long base64 run
-(``secret``) and a URL (``endpoint``). They are reported only where the
-complementary parts occur with them: an access identifier, a secret and an
-endpoint within ``scope`` characters. The parts of a document are joined on
-that interval as a range window over their places; the texts themselves are
-not shuffled.
+(``secret``) and a URL (``endpoint``). A secret is reported only with an
+access identifier within ``scope`` characters, an endpoint only with both.
+Distances are the gaps from the end of one part to the start of the next, so
+long parts do not push others out of scope. The parts of a document are joined
+on that interval as a range window; the texts themselves are not shuffled.
 
 Spans are in characters, end exclusive. Null and empty texts have none.
 Every row is scanned for itself, so repeated rows give equal results.
@@ -62,9 +62,15 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
     # Only documents with an access identifier can complete a weak part.
     parts = base.withColumn("spans", F.when(F.exists("spans", lambda s: s["kind"] == access), F.concat("spans", weak)).otherwise(F.col("spans")))
     parts = parts.select("row", "doc_id", F.explode_outer("spans").alias("span")).select("row", "doc_id", "span.start", "span.end", "span.kind")
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
-    kinds = [F.max(F.col("kind") == list(PATTERNS).index(kind)).over(near) for kind in ("access", "secret", "endpoint")]
-    linked = parts.withColumn("linked", kinds[0] & kinds[1] & kinds[2])
+    in_order = Window.partitionBy("row").orderBy("start", "kind")
+    is_part = F.col("kind").isin(*[list(PATTERNS).index(kind) for kind in ("access", "secret", "endpoint")])
+    before = F.max(F.when(is_part, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("gap", F.when(is_part, F.greatest(F.lit(0), F.col("start") - before)))
+    parts = parts.withColumn("at", F.sum("gap").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    near = Window.partitionBy("row").orderBy("at").rangeBetween(-scope, scope)
+    # A secret is in its own scope, so both kinds ask for the same.
+    kinds = [F.max(F.when(is_part, F.col("kind") == list(PATTERNS).index(kind))).over(near) for kind in ("access", "secret")]
+    linked = parts.withColumn("linked", kinds[0] & kinds[1])
     kept = F.when((F.col("kind") < len(BASE)) | F.col("linked"), F.struct("start", "kind", "end"))
     found = linked.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(kept)).alias("spans"))
     return found.select("doc_id", "spans")

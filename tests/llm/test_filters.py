@@ -135,3 +135,18 @@ def test_secrets(spark):
     weak = {r.doc_id: r.s for r in found.select("doc_id", describe_spans(F.filter("spans", lambda s: s["kind"] > 2)).alias("s")).where("s != ''").collect()}
     assert weak == {5: "secret:21:61,endpoint:62:86"}, "weak parts count only together and within the scope"
     assert scan_secrets(documents(spark, [])).count() == 0
+
+
+def test_weak_parts_next_to_an_access_identifier(spark):
+    url, long = "https://db.example.com/x", "abcdEFGH01" * 50
+    cases = {
+        f"aws_access_key_id = {ACCESS}\naws_secret_access_key = {SECRET}": [SECRET],
+        f"{SECRET} {ACCESS}": [SECRET], f"{ACCESS} {url}": [], f"{SECRET} {url}": [],
+        f"{ACCESS} {long} {url}": [long, url], f"{url} {long} {ACCESS}": [url, long], f"{ACCESS} {url}{'.y' * 300} {SECRET}": [f"{url}{'.y' * 300}", SECRET],
+        f"{ACCESS}{'. ' * 200}{SECRET}": [SECRET], f"{ACCESS}{'. ' * 200}.{SECRET}": [],
+        f"{ACCESS} {SECRET}{'. ' * 250}{url}": [SECRET], f"{SECRET}{'. ' * 250}{ACCESS} {url}": [],
+    }
+    found = scan_secrets(documents(spark, list(enumerate(cases)))).collect()
+    texts = list(cases)
+    weak = {texts[r.doc_id]: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind > 2] for r in found}
+    assert {t: sorted(w) for t, w in weak.items()} == {t: sorted(w) for t, w in cases.items()}
