@@ -129,18 +129,22 @@ def frequent_cells(described: DataFrame) -> np.ndarray:
 
 def _signatures(size: int, percent: int, frequent: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()  # copies would only repeat the rows
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 found, nodes, hot = [], [], []
                 for shingles in shingle_sets(as_bytes(batch.column(0).slice(at, 2000)), size):
                     if len(shingles) < 2:
                         continue  # similar only to an equal set
+                    node = xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
+                    if node in signed:
+                        continue
+                    signed.add(node)
                     single, double = prefix_lengths(len(shingles), percent)
                     common = frequent[(shingles & np.uint64(COUNT_CELLS - 1)).astype(np.int64)]
                     rare, rest = shingles[~common], shingles[common]
                     rest = rest[:max(0, double - len(rare))]
                     pairs = window_hashes(rest, 2)
-                    node = xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
                     for signatures, is_hot in ((rare[:single], False), (pairs, True)):
                         found.append(signatures)
                         nodes.append(np.full(len(signatures), node, np.int64))
@@ -200,13 +204,15 @@ class _Join:
         return stash(self.sets.select("node", TEXT_HASH, "n", "sketch").dropDuplicates(["node"]), "nodes")
 
     def groups(self) -> DataFrame:
-        """Documents by common signature, each with the smallest node of its (salted) group as ``first``.
+        """Different sets by common signature, each with the smallest node of its (salted) group as ``first``.
 
         The smallest itself has none. A group of two is just its pair, without the signature.
         """
         found = self.docs.select("text").mapInArrow(_signatures(self.size, self.percent, self.frequent), "signature long, hot boolean, node long")
         salted = found.withColumn("salt", F.when(F.col("hot"), F.pmod("node", F.lit(SALTS))).otherwise(0))
         together = Window.partitionBy("signature", "salt")
+        # Copies signed by different tasks follow each other in the order that the groups are sorted in anyway.
+        salted = salted.withColumn("before", F.lag("node").over(together.orderBy("node"))).where("before is null or before != node").drop("before")
         salted = salted.withColumns({"first": F.min("node").over(together), "last": F.max("node").over(together), "members": F.count("*").over(together)})
         salted = salted.withColumn("several", F.expr("hot or members > 2")).where("hot or first != last and (several or node != first)")
         return stash(salted.select(F.when(F.col("several"), F.col("signature")).alias("signature"), "hot", "node",

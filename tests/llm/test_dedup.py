@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from faultline.llm import substrings
+from faultline.llm import near_duplicates, substrings
 from faultline.llm.lines import drop_repeated_lines
 from faultline.llm.near_duplicates import keep_one_of_each, link_near_duplicates
 from faultline.llm.substrings import remove_repeated_strings
@@ -109,6 +109,15 @@ def test_chains_and_hot_groups_are_linked(spark):
     assert as_set(found) == as_set(expected_components(rows))
 
 
+def test_copies_share_their_signatures(spark):
+    """However many copies a text has, it is in each signature once, also if another text quotes half of it."""
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words)) for i in range(200)] + [(200 + i, " ".join(words[:30] + [f"{i}x{k}" for k in range(30)])) for i in range(3)]
+    groups = near_duplicates._Join(documents(spark, rows), "doc_id", "text", 5, 75).groups().where("signature is not null")
+    assert groups.count() > 0
+    assert groups.groupBy("signature", "node").count().where("count > 1").isEmpty()
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = make_texts()
     docs = documents(spark, rows)
