@@ -139,6 +139,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     ``items``, the ids of items with occurring windows as sorted strings.
     """
     items = items.select(F.col(item_id).cast("string").alias("id"), F.coalesce(item_text, F.lit("")).alias("text"))
+    # Repeated items change nothing, but would all be collected with one block.
+    items = items.distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + total // block_bytes
     parts = [f"__{into}_{i}" for i in range(n_blocks)]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.llm import decontaminate
 from faultline.llm.decontaminate import find_overlaps
 from faultline.llm.quality import COMMON_WORDS, QualityRules, jensen_shannon, judge_quality
 from faultline.llm.secrets import describe_spans, scan_secrets
@@ -38,6 +39,21 @@ def test_overlaps_match_a_search_for_every_window(spark, block_bytes):
     assert as_set(result.select("doc_id", "n.n_words", "n.n_hit", "n.items").collect()) == as_set(expected)
 
 
+def test_repeated_items_are_held_once(spark, monkeypatch):
+    held = []
+
+    class Block(decontaminate.ItemBlock):
+        def __init__(self, items, window):
+            held.extend(items)
+            super().__init__(items, window)
+
+    monkeypatch.setattr(decontaminate, "ItemBlock", Block)
+    items = spark.createDataFrame([(1, "one two three")] * 500 + [(2, "one two three")], "item_id long, text string")
+    found = find_overlaps(documents(spark, [(0, "zero one two three four")]), items).select("overlap.n_hit", "overlap.items").collect()
+    assert as_set(found) == as_set([(3, ["1", "2"])])
+    assert sorted(held) == [("1", b"one two three"), ("2", b"one two three")]
+
+
 def test_overlaps_without_items_or_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_overlaps(documents(spark), none).where("overlap.n_hit > 0").count() == 0
