@@ -8,9 +8,9 @@ decides. Short texts have noisy histograms, so each comparison has a
 minimum length below which it is not made.
 
 Null and empty texts have no words and fail the base rules. A document is
-judged by its text alone: repeated rows get equal verdicts, and a missing
-or unknown language only keeps it out of the references. Without any
-reference, only the base rules decide.
+compared with the references of all languages in the table. Words are compared
+only in languages with a word list; where the language is missing, that of the
+nearest characters counts. Without any reference, only the base rules decide.
 """
 
 from __future__ import annotations
@@ -109,27 +109,27 @@ def measure(text: bytes, rules: QualityRules) -> tuple[tuple, np.ndarray, np.nda
 def language_references(docs: DataFrame, text: str, lang: str, rules: QualityRules) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Histograms by language, summed over all documents that pass the base rules.
 
-    Only languages with a word list are gathered, so the result is a few hundred numbers.
+    The result is some hundred numbers for each language.
     """
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {name: np.zeros(N_CLASSES - 1 + N_SLOTS, np.int64) for name in COMMON_WORDS}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for value, name in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 measures, classes, slots = measure(value, rules)
                 if not measures[-1]:
-                    sums[name] += np.concatenate([classes, slots])
+                    sums[name] = sums.get(name, 0) + np.concatenate([classes, slots])
         yield pa.RecordBatch.from_pydict({
-            "lang": np.repeat(list(sums), N_CLASSES - 1 + N_SLOTS),
+            "lang": pa.array([name for name in sums for _ in range(N_CLASSES - 1 + N_SLOTS)], pa.string()),
             "slot": np.tile(np.arange(N_CLASSES - 1 + N_SLOTS), len(sums)),
-            "n": np.concatenate(list(sums.values())),
+            "n": np.concatenate([np.zeros(0, np.int64), *sums.values()]),
         })
 
-    known = docs.where(F.col(lang).isin(*COMMON_WORDS)).select(text, lang)
+    known = docs.where(F.col(lang).isNotNull()).select(text, lang)
     rows = known.mapInArrow(totals, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).collect()
-    found = {name: np.zeros(N_CLASSES - 1 + N_SLOTS) for name in COMMON_WORDS}
+    found: dict[str, np.ndarray] = {}
     for row in rows:
-        found[row.lang][row.slot] = row.n
-    return {name: (v[:N_CLASSES - 1], v[N_CLASSES - 1:]) for name, v in found.items() if v.any()}
+        found.setdefault(row.lang, np.zeros(N_CLASSES - 1 + N_SLOTS))[row.slot] = row.n
+    return {name: (v[:N_CLASSES - 1], v[N_CLASSES - 1:]) for name, v in found.items()}
 
 
 def jensen_shannon(a: np.ndarray, b: np.ndarray) -> float:
@@ -146,24 +146,28 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", into:
     """``docs`` with a struct column ``into`` (replaced if it exists).
 
     Its fields are the measures, ``base_failed``, the distances to the nearest
-    reference (null where the text is too short to compare) and ``kept``.
+    reference (null where they are not compared) and ``kept``.
     """
-    references = list(language_references(docs, text, lang, rules).values())
+    references = language_references(docs, text, lang, rules)
+    by_words = [words for name, (_, words) in references.items() if name in COMMON_WORDS]
 
     @F.arrow_udf(f"struct<{MEASURES.replace(' ', ':').replace(',:', ', ')}, class_distance:double, word_distance:double, kept:boolean>")
-    def verdict(column: pa.Array) -> pa.Array:
+    def verdict(column: pa.Array, languages: pa.Array) -> pa.Array:
         rows = []
-        for value in as_bytes(column):
+        for value, language in zip(as_bytes(column), languages.to_pylist(), strict=True):
             measures, classes, slots = measure(value, rules)
             by_class = by_word = None
-            if references and measures[1] >= rules.min_chars_compared:
-                by_class = min(jensen_shannon(classes, c) for c, _ in references)
-            if references and measures[0] >= rules.min_words_compared:
-                by_word = min(jensen_shannon(slots, w) for _, w in references)
+            long, wordy = measures[1] >= rules.min_chars_compared, measures[0] >= rules.min_words_compared
+            if references and (long or wordy and language is None):
+                distance, nearest = min((jensen_shannon(classes, c), name) for name, (c, _) in references.items())
+                by_class = distance if long else None
+                language = nearest if language is None else language
+            if by_words and wordy and language in COMMON_WORDS:
+                by_word = min(jensen_shannon(slots, w) for w in by_words)
             kept = not measures[-1] and (by_class or 0) <= rules.max_class_distance and (by_word or 0) <= rules.max_word_distance
             rows.append((*measures, by_class, by_word, kept))
         names = [field.split()[0] for field in MEASURES.split(", ")] + ["class_distance", "word_distance", "kept"]
         types = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
-    return docs.withColumn(into, verdict(F.col(text)))
+    return docs.withColumn(into, verdict(F.col(text), F.col(lang)))

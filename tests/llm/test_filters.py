@@ -97,6 +97,19 @@ def test_quality_on_held_out_texts(spark):
     assert not any(i >= 2000 for i in kept)
 
 
+def test_clean_texts_in_other_languages_stay(spark):
+    """Made-up prose in scripts and languages without a word list."""
+    rng = random.Random(5)
+
+    def prose(letters: str, common: list[str]) -> str:
+        return " ".join(rng.choice(common) if common and rng.random() < 0.45 else "".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(200))
+
+    kinds = {"en": ("abcdefghilmnorstu", COMMON_WORDS["en"]), "ru": ("абвгдежзиклмнопрст", []), "el": ("αβγδεζηθικλμνοπρστ", []), "it": ("abcdefghilmnoprstu", [])}
+    rows = [(i, prose(*kinds[lang]), lang) for i, lang in enumerate(list(kinds) * 10)] + [(100, prose(*kinds["ru"]), None)]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found.where("not quality.kept").count() == 0
+
+
 def test_jensen_shannon_bounds():
     assert jensen_shannon(np.array([3, 1, 0]), np.array([6, 2, 0])) == 0
     assert jensen_shannon(np.array([1, 0]), np.array([0, 5])) == 1
