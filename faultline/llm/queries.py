@@ -11,17 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.llm.compressed_quality import learn_quality, score_quality
 from faultline.llm.decontaminate import find_overlaps
 from faultline.llm.lines import drop_repeated_lines
 from faultline.llm.near_duplicates import link_near_duplicates
 from faultline.llm.packing import pack_documents
+from faultline.llm.periodic import collapse_runs
 from faultline.llm.quality import judge_quality
 from faultline.llm.secrets import BASE, PATTERNS, describe_spans, scan_secrets
 from faultline.llm.sharding import assign_shards, grow, layout
 from faultline.llm.substrings import remove_repeated_strings
 from faultline.llm.urls import DEFAULT_PATTERNS, filter_urls, host_rule
+from faultline.llm.vector_codes import compress_vectors
 from faultline.llm.warc import read_archives, write_archives
-from faultline.session import work_dir
+from faultline.session import stash, work_dir
 from faultline.sources.tables import read_table
 
 SHARDS = 8
@@ -106,3 +109,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4096 tokens."""
     rows = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), capacity=4096, end_id=1, keep_ids=False)
     return rows.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in each document, the most repetitive one, and the text without the repetitions."""
+    runs = F.col("periodic.runs")
+    # Length / period is exact enough in a double to tell any two runs apart.
+    ranked = F.transform(runs, lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("early"), (-r["period"]).alias("short"), r.alias("run")))
+    most = F.array_max(ranked)["run"]
+    text = F.array_join(F.transform(runs, lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return collapse_runs(docs, min_length=24, into="periodic").select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), most["start"].alias("start"), most["length"].alias("length"),
+        most["period"].alias("period"), F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = learn_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each vector, its error and that of all vectors with its label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    components = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    rows = stash(coded.select("vec_id", "label", "compressed.*"), "vector-codes")
+    by_label = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(components), 256).alias("codebooks_sha256"))
