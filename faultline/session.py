@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,9 @@ TUNED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Where ``stash`` has put the tables of this run.
+_stashed: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -90,11 +94,26 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     them are freed as soon as the table is written.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark, name)}/table"
+    folder = work_dir(spark, name)
+    path = f"{folder}/table"
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _stashed[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stash`` returned, once all that is made from them has been written.
+
+    Other DataFrames are left alone.
+    """
+    for table in tables:
+        if folder := _stashed.pop(table, None):
+            spark = table.sparkSession
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
