@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.session import stash
+from faultline.session import discard, stash
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the longest path, and the edges never grow in number.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    before = written = None
     while True:
         links = stash(links, "links")
+        if written is not None:
+            discard(written)
+        written = links
         state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             break

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.components import connected_components
 from faultline.llm.text import TEXT_HASH, as_bytes, chunks, in_any, text_hash, window_hashes, word_hashes
-from faultline.session import stash
+from faultline.session import discard, stash
 
 COUNT_CELLS, CELLS_PER_ROW = 1 << 22, 1 << 16
 SKETCH_BITS = 1024
@@ -230,7 +230,7 @@ class _Join:
         # Sizes rule out most pairs before any has to carry a sketch through a shuffle.
         pairs = pairs.join(about("a", "n"), "a").join(about("b", "n", TEXT_HASH, "sketch"), "b").where(sizes)
         pairs = pairs.join(about("a", TEXT_HASH, "sketch"), "a").where(alike("a_sketch", "b_sketch") <= most)
-        pairs = stash(pairs.select("a", "b", f"a_{TEXT_HASH}", f"b_{TEXT_HASH}", most.alias("most")), "pairs")
+        pairs = sized = stash(pairs.select("a", "b", f"a_{TEXT_HASH}", f"b_{TEXT_HASH}", most.alias("most")), "pairs")
         wanted = pairs.select(F.col("a").alias("node"), F.col(f"a_{TEXT_HASH}").alias(TEXT_HASH)).union(pairs.select("b", f"b_{TEXT_HASH}")).distinct()
         texts = self.docs.where(in_any(F.col(TEXT_HASH), wanted, TEXT_HASH)).select(TEXT_HASH, "text").join(wanted, TEXT_HASH).select("node", "text")
         texts = texts.dropDuplicates(["node"])
@@ -241,10 +241,12 @@ class _Join:
         for side in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
         differ = F.arrow_udf(lambda a, b: pa.array(map(_fine_difference, a.to_pylist(), b.to_pylist()), pa.int64()), "long")
-        pairs = stash(pairs.where(differ("a_sketch", "b_sketch") <= F.col("most")).select("a", "b"), "close-pairs")
+        pairs = close = stash(pairs.where(differ("a_sketch", "b_sketch") <= F.col("most")).select("a", "b"), "close-pairs")
         for side in "ba":
             pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
-        return stash(pairs.where(self._verify()(F.col("a_text"), F.col("b_text"))).select("a", "b"), "links")
+        links = stash(pairs.where(self._verify()(F.col("a_text"), F.col("b_text"))).select("a", "b"), "links")
+        discard(sized, texts, close)
+        return links
 
     def _verify(self) -> Column:
         size, percent = self.size, self.percent
@@ -291,7 +293,10 @@ def _rooted_sets(docs: DataFrame, doc_id: str, text: str, size: int, percent: in
     hot = hot.withColumn("first", F.min("node").over(Window.partitionBy("signature"))).where("node != first")
     stars = stars.union(hot.select("first", "node")).distinct()
     components = connected_components(join.similar(stars))
-    more = join.similar(join.unresolved(groups, components))
+    pairs = join.unresolved(groups, components)
+    discard(groups)
+    more = join.similar(pairs)
+    discard(pairs, join.nodes)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     return join.sets.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
