@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions.time import ntz
 from faultline.operators import incremental as inc
 from faultline.operators import lookups, models, patterns
+from faultline.operators.star_store import StarStore
 from faultline.plans.star import Star
 from faultline.session import work_dir
 from faultline.sources.tables import read_table
@@ -91,20 +92,18 @@ def lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("ingested_at") >= ntz(LOAD_CUT)).alias("late_rows"))
 
 
-def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact after a full build over rows loaded before the cut and one incremental load of all rows."""
+def incremental_star_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, first_until: dt.datetime = LOAD_CUT) -> DataFrame:
+    """The incident fact of a stored star schema after two loads of the landing table.
+
+    The first load takes the rows ingested before ``first_until``, the second
+    what came after. The tables stay in ``folder``; where it holds some already,
+    both loads only add what is new to them.
+    """
     raw = Star.load(spark, data_dir).raw
-    first = raw.where(F.col("ingested_at") < ntz(LOAD_CUT))
-    fact_a = models.fct_incidents(first)
-    staged_a = models.stg_events(first)
-    fresh = inc.new_stg_events(staged_a, raw)
-    counters_a = models.server_hour_counters(models.stg_incidents(first))
-    high_water = LOAD_CUT
-    counters = inc.inc_incident_metrics(counters_a, models.stg_incidents(raw), high_water, mode="exact",
-                                        staged_before=models.stg_incidents(first))
-    fact = inc.inc_fct_incidents(fact_a, fresh, counters)
-    return fact.select("incident_id", "timestamp", "server_id", "region", "event_type", "severity", "ingested_at",
-                       "region_key", "event_date", *models.COUNTER_COLUMNS)
+    store = StarStore(spark, folder or work_dir(spark, "star"))
+    store.load(raw.where(F.col("ingested_at") < ntz(first_until)))
+    store.load(raw)
+    return store.fact().drop(*models.METRICS, "metadata")
 
 
 def correlate_cpu_latency(spark: SparkSession, data_dir: str) -> DataFrame:
