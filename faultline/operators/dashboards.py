@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.variants import allow_repeated_keys
 from faultline.functions.regions import region_name_of
 from faultline.functions.scores import count_sev, health_aggs, health_index, health_score, ratio
 from faultline.functions.time import hour_bucket
@@ -235,6 +236,7 @@ def root_cause_narrative(fact: DataFrame, by: list[str]) -> DataFrame:
 
 def metadata_explorer(raw: DataFrame, keys: tuple[str, ...] = ("error_code", "stack_trace", "request_id")) -> DataFrame:
     """CRITICAL rows with top-level metadata keys read as text (NULL when absent or not an object)."""
+    allow_repeated_keys(raw)
     rows = raw.where(F.upper(F.col("severity")) == "CRITICAL")
     parsed = F.try_parse_json(F.col("metadata"))
     is_obj = F.schema_of_variant(parsed).startswith("OBJECT")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import models
 from faultline.functions.time import hour_bucket, ntz
-from faultline.session import is_written, stash
+from faultline.session import has_files, is_written, stash
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,12 +109,18 @@ def lookback_refresh(source: DataFrame, table_path: str, days: int = 4) -> DataF
     """Reload the dates from the stored fact's latest one minus ``days``, and return the fact.
 
     The fact is laid out by date: its latest date is found without reading
-    any column, and only the folders of reloaded dates are rewritten.
+    any column, and only the folders of reloaded dates are rewritten. A date that
+    the source no longer has is left without rows.
     """
     spark = source.sparkSession
-    last = spark.read.schema(source.schema).parquet(table_path).agg(F.max("event_date")).first()[0]
+    stored = spark.read.schema(source.schema).parquet(table_path)
+    last = stored.agg(F.max("event_date")).first()[0]
     if last is not None:
-        write_refreshed_partitions(source.where(F.col("event_date") >= F.lit(last - dt.timedelta(days=days))), table_path)
+        reloaded = F.col("event_date") >= F.lit(last - dt.timedelta(days=days))
+        gone = stored.where(reloaded).select("event_date").distinct().exceptAll(source.where(reloaded).select("event_date").distinct())
+        for (date,) in gone.collect():  # at most the days of the window
+            spark.createDataFrame([], source.drop("event_date").schema).write.mode("overwrite").parquet(f"{table_path}/event_date={date}")
+        write_refreshed_partitions(source.where(reloaded), table_path)
     return spark.read.schema(source.schema).parquet(table_path)
 
 
@@ -136,7 +142,11 @@ def refresh_mart(raw: DataFrame, folder: str) -> DataFrame:
     spark, keys = raw.sparkSession, ["incident_id", "timestamp"]
     events_path, mart_path = f"{folder}/events", f"{folder}/mart"
     rows = models.stg_events(raw).withColumn("event_date", F.to_date("timestamp"))
-    staged = spark.read.schema(rows.schema).parquet(events_path) if is_written(spark, events_path) else None
+    staged = None
+    if is_written(spark, events_path):
+        # The key holds the event time, so only the dates of the rows at hand can have it.
+        known = [row[0] for row in rows.select("event_date").distinct().collect()]
+        staged = spark.read.schema(rows.schema).parquet(events_path).where(F.col("event_date").isin([d for d in known if d]) | F.col("event_date").isNull())
     fresh = stash(rows if staged is None else _null_safe_anti(rows, staged, keys), "fresh-events")
     dates = fresh.select("event_date").distinct()
     events = fresh if staged is None else fresh.unionByName(staged.join(dates, "event_date", "left_semi"))
@@ -155,3 +165,17 @@ def refresh_mart(raw: DataFrame, folder: str) -> DataFrame:
 def retention(df: DataFrame, as_of: dt.datetime, days: int = 30, date_col: str = "event_date") -> DataFrame:
     """Rows whose date is on or after date(as_of) - days; a partition filter on date-laid-out tables."""
     return df.where(F.col(date_col) >= F.lit(as_of.date() - dt.timedelta(days=days)))
+
+
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Add the rows whose ``incident_id`` the table at ``path`` lacks; what it holds stays as it is.
+
+    A row keeps its event time, so only stored rows between the earliest and
+    the latest one are compared.
+    """
+    spark = rows.sparkSession
+    if has_files(spark, path):
+        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+        near = F.col("timestamp").isNull() | (F.col("timestamp").between(ntz(first), ntz(last)) if first else F.lit(False))
+        rows = rows.join(spark.read.parquet(path).where(near).select("incident_id"), "incident_id", "left_anti").select(rows.columns)
+    rows.write.mode("append").parquet(path)

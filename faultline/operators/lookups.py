@@ -58,39 +58,68 @@ class RefusedQuery(ValueError):
 
 
 _PLANS = "org.apache.spark.sql.catalyst.plans.logical"
+_ANALYSIS = "org.apache.spark.sql.catalyst.analysis"
 
 
 def _items(seq) -> list:
     return [seq.apply(i) for i in range(seq.size())]
 
 
-def _plan_nodes(plan) -> Iterator:
-    """A parsed statement's nodes, with those of its subqueries and named queries."""
-    yield plan
-    for below in _items(plan.children().toSeq()) + _items(plan.innerChildren().toSeq()):
-        if hasattr(below, "children"):
-            yield from _plan_nodes(below)
+def _is(spark: SparkSession, node, *kinds: str) -> bool:
+    return any(is_instance_of(spark.sparkContext._gateway, node, kind) for kind in kinds)
+
+
+def _tables_read(spark: SparkSession, plan, known: frozenset[str]) -> Iterator[str]:
+    """The tables that a parsed statement reads, besides ``known`` ones and queries that it names itself.
+
+    A named query is known to the ones after it and to the statement below, as
+    Spark resolves it; of itself it knows only if it is recursive.
+    """
+    if _is(spark, plan, f"{_PLANS}.Command", f"{_PLANS}.ParsedStatement", f"{_PLANS}.ScriptTransformation"):
+        raise RefusedQuery(f"read-only tool: {plan.nodeName()} is not a query")
+    if _is(spark, plan, f"{_ANALYSIS}.UnresolvedRelation"):
+        name = ".".join(_items(plan.multipartIdentifier()))
+        if name.lower() not in known:
+            yield name
+    below = _items(plan.innerChildren().toSeq())
+    if _is(spark, plan, f"{_PLANS}.UnresolvedWith"):
+        below = []
+        for named in _items(plan.cteRelations()):
+            name = frozenset([named._1().lower()])
+            yield from _tables_read(spark, named._2(), known | name if plan.allowRecursion() else known)
+            known |= name
+    for expression in _items(plan.expressions()):
+        _check_functions(spark, expression)
+    for node in _items(plan.children().toSeq()) + below:
+        if hasattr(node, "innerChildren") and _is(spark, node, f"{_PLANS}.LogicalPlan"):
+            yield from _tables_read(spark, node, known)
+
+
+def _check_functions(spark: SparkSession, expression) -> None:
+    """Refuse functions that reach beyond the data: all but Spark's own, and of those the miscellaneous group."""
+    if _is(spark, expression, f"{_ANALYSIS}.UnresolvedFunction"):
+        name = ".".join(_items(expression.nameParts()))
+        identifier = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name)
+        found = spark._jsparkSession.sessionState().functionRegistry().lookupFunction(identifier)
+        # Among the miscellaneous functions are those that call any Java method.
+        if found.isEmpty() or found.get().getSource() != "built-in" or found.get().getGroup() == "misc_funcs":
+            raise RefusedQuery(f"read-only tool: function {name} is not allowed")
+    for below in _items(expression.children().toSeq()):
+        _check_functions(spark, below)
 
 
 def check_read_only(spark: SparkSession, sql: str, tables: Collection[str]) -> None:
     """Refuse a statement unless Spark parses it as one query that reads only ``tables``.
 
     The parsed plan decides, so text values and comments may hold anything.
-    Commands, writes, scripts, file paths and other tables are refused.
+    Commands, writes, scripts, file paths, other tables, user-defined functions
+    and functions that call Java methods are refused.
     """
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql or "")
     except ParseException as error:
         raise RefusedQuery(f"read-only tool: not a single SQL query: {error.getCondition()}") from error
-    gateway, known, read = spark.sparkContext._gateway, {t.lower() for t in tables}, set()
-    for node in _plan_nodes(plan):
-        if any(is_instance_of(gateway, node, f"{_PLANS}.{kind}") for kind in ("Command", "ParsedStatement", "ScriptTransformation")):
-            raise RefusedQuery(f"read-only tool: {node.nodeName()} is not a query")
-        if is_instance_of(gateway, node, f"{_PLANS}.UnresolvedWith"):
-            known |= {named._1().lower() for named in _items(node.cteRelations())}
-        if is_instance_of(gateway, node, "org.apache.spark.sql.catalyst.analysis.UnresolvedRelation"):
-            read.add(".".join(_items(node.multipartIdentifier())))
-    if unknown := sorted(name for name in read if name.lower() not in known):
+    if unknown := sorted(set(_tables_read(spark, plan, frozenset(t.lower() for t in tables)))):
         raise RefusedQuery(f"read-only tool: no such table: {', '.join(unknown)}")
 
 

@@ -136,6 +136,26 @@ def fct_metrics(stg_ev: DataFrame) -> DataFrame:
     )
 
 
+def hourly_sums(events: DataFrame) -> DataFrame:
+    """Per server and hour what ``fct_metrics`` is made of, as sums and counts that can be added to others."""
+    return events.groupBy("server_id", hour_bucket(F.col("timestamp")).alias("hour_bucket")).agg(
+        F.count("*").alias("event_count"),
+        *[f(m).alias(f"{name}_{m}") for m in METRICS for name, f in (("sum", F.sum), ("count", F.count))],
+        *[F.count_if(F.col("severity") == s).alias(f"{s.lower()}_count") for s in ("INFO", "WARNING", "CRITICAL")])
+
+
+def add_hours(sums: DataFrame) -> DataFrame:
+    """One row per server and hour from any number of their partial sums."""
+    keys = ["server_id", "hour_bucket"]
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c.startswith(("sum_", "count_")) or c.endswith("_count")])
+
+
+def hourly_means(sums: DataFrame) -> DataFrame:
+    """The hourly metrics, in the columns of ``fct_metrics``, from partial sums."""
+    means = [F.try_divide(f"sum_{m}", f"count_{m}").alias(f"avg_{m}") for m in METRICS]
+    return add_hours(sums).select("server_id", "hour_bucket", "event_count", *means, "info_count", "warning_count", "critical_count")
+
+
 def mart_dashboard(metrics: DataFrame) -> DataFrame:
     """Hourly metrics with a display name for the dashboard."""
     return metrics.withColumn("server_name", F.col("server_id"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faultline.functions.variants import allow_repeated_keys
 from faultline.operators.models import COUNTER_COLUMNS, METRICS, enrich, latest_per_key
 from faultline.sources.tables import RAW_COLUMNS
 
@@ -346,6 +347,7 @@ def _string_list_key(v: Column, key: str) -> Column:
 
 def structure_answers(questions: DataFrame, replies: DataFrame, digests: DataFrame) -> DataFrame:
     """Structured answer per question from its latest reply; the digest when there is none."""
+    allow_repeated_keys(replies)
     latest = replies.groupBy("question_id").agg(F.max_by("reply", "replied_at").alias("reply"))
     v = F.try_parse_json(F.col("reply"))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

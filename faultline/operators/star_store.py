@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.functions.time import hour_bucket, ntz
+from faultline.functions.time import ntz
 from faultline.operators import models
 from faultline.operators.incremental import _null_safe_anti
 from faultline.session import discard, is_written, stash
@@ -40,7 +40,6 @@ from faultline.sources.tables import RAW_SCHEMA
 
 EVENT_KEY = ["incident_id", "timestamp"]
 SERVER_HOUR = ["server_id", "incident_hour"]
-SEVERITIES = ["INFO", "WARNING", "CRITICAL"]
 LOADS = "load_id long, loaded_until timestamp_ntz, new_events long, changed_incidents long"
 
 
@@ -68,28 +67,12 @@ def merge_servers(servers: DataFrame) -> DataFrame:
         "server_name", F.col("server_id"))
 
 
-def hourly_sums(events: DataFrame) -> DataFrame:
-    """Per server and hour what the hourly metrics are made of, as sums that can be added to others."""
-    return events.groupBy("server_id", hour_bucket(F.col("timestamp")).alias("hour_bucket")).agg(
-        F.count("*").alias("event_count"),
-        *[f(m).alias(f"{name}_{m}") for m in models.METRICS for name, f in (("sum", F.sum), ("count", F.count))],
-        *[F.count_if(F.col("severity") == s).alias(f"{s.lower()}_count") for s in SEVERITIES])
-
-
-def add_hours(sums: DataFrame) -> DataFrame:
-    """The hourly metrics from any number of their partial sums."""
-    total = {c: F.sum(c) for c in sums.columns if c.startswith(("sum_", "count_")) or c.endswith("_count")}
-    return sums.groupBy("server_id", "hour_bucket").agg(
-        total["event_count"].alias("event_count"), *[F.try_divide(total[f"sum_{m}"], total[f"count_{m}"]).alias(f"avg_{m}") for m in models.METRICS],
-        *[total[f"{s.lower()}_count"].alias(f"{s.lower()}_count") for s in SEVERITIES])
-
-
 def _dated_tables(events: DataFrame, incidents: DataFrame, counters: DataFrame, load_id: int) -> dict[str, tuple[DataFrame, list[str]]]:
     """What a load adds to the tables laid out by date, and what each is sorted by within a date."""
     tables = {
         "fct_incidents": (models.attach_counters(models.enrich(events), counters), ["server_id", "timestamp"]),
         "stg_incidents": (incidents.withColumn("event_date", F.col("incident_date")), ["incident_id"]),
-        "fct_metrics": (hourly_sums(events).withColumn("event_date", F.to_date("hour_bucket")), ["server_id", "hour_bucket"]),
+        "fct_metrics": (models.hourly_sums(events).withColumn("event_date", F.to_date("hour_bucket")), ["server_id", "hour_bucket"]),
     }
     return {name: (table.withColumn("load_id", F.lit(load_id).cast("long")), order) for name, (table, order) in tables.items()}
 
@@ -130,7 +113,7 @@ class StarStore:
 
     def hourly(self) -> DataFrame:
         """The hourly metrics per server."""
-        return add_hours(self._read("fct_metrics"))
+        return models.hourly_means(self._read("fct_metrics"))
 
     def counters(self) -> DataFrame:
         """Counts of WARNING and CRITICAL incidents per server and hour of day."""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from faultline.operators import validation as val
+from faultline.operators.incremental import append_missing
 from faultline.session import work_dir
 from faultline.sources.tables import RAW_SCHEMA, stream_path, table_path
 from faultline.streaming import continuous as cont
-from faultline.streaming import ingest
+from faultline.streaming import hours, ingest, registry
 from faultline.streaming.sinks import read_latest
 
 
@@ -46,15 +47,16 @@ def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_dead_letters(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Repair stored dead letters, validate them again and part them.
 
-    Rows that now pass go to ``raw_incidents`` under ``out``, the others
-    stay as they are in ``raw_invalid_incidents``. Returns each row's verdict.
+    Rows that now pass are added to ``raw_incidents`` under ``out``, the others,
+    as they are, to ``raw_invalid_incidents``. Both tables keep what they hold,
+    and a replay that is run again adds nothing. Returns each row's verdict.
     """
     out = out or work_dir(spark, "replay")
     rejected = spark.read.parquet(table_path(data_dir, "rejected_incidents"))
     replayed = val.replay(rejected)
-    val.replayed_rows(replayed).write.mode("overwrite").parquet(f"{out}/raw_incidents")
-    landed = spark.read.parquet(f"{out}/raw_incidents").select("incident_id")
-    rejected.join(landed, "incident_id", "left_anti").write.mode("overwrite").parquet(f"{out}/raw_invalid_incidents")
+    landed = val.replayed_rows(replayed)
+    append_missing(landed, f"{out}/raw_incidents")
+    append_missing(rejected.join(landed.select("incident_id"), "incident_id", "left_anti").select(rejected.columns), f"{out}/raw_invalid_incidents")
     return replayed.select("incident_id", "is_valid", "errors", "region", "severity")
 
 
@@ -74,26 +76,25 @@ def stream_enrich_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/fct")
 
 
-def _upsert_run(spark: SparkSession, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
-    root = work_dir(spark, name)
-    q = cont.start_upserting(aggregate, f"{root}/table", f"{root}/_checkpoint")
-    q.awaitTermination()
-    return read_latest(spark, f"{root}/table", keys)
-
-
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = cont.landed_stream(spark, stream_path(data_dir, "landed_incidents"))
-    return _upsert_run(spark, "stream-hourly", cont.hourly_metrics_stream(s), ["server_id", "hour_bucket"])
+    """Hourly metrics per server once the stream has drained: closed hours, and those still open as far as they are."""
+    tables = hours.HourTables(work_dir(spark, "stream-hourly"))
+    hours.start_hours(cont.landed_stream(spark, stream_path(data_dir, "landed_incidents")), tables).awaitTermination()
+    return hours.read_hours(spark, tables, with_open=True)
 
 
 def stream_server_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = cont.landed_stream(spark, stream_path(data_dir, "landed_incidents"))
-    return _upsert_run(spark, "stream-registry", cont.server_registry_stream(s), ["server_id"])
+    """First and last event time of every server once the stream has drained."""
+    root = work_dir(spark, "stream-registry")
+    registry.start_registry(cont.landed_stream(spark, stream_path(data_dir, "landed_incidents")), root).awaitTermination()
+    return registry.read_registry(spark, root)
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = cont.landed_stream(spark, stream_path(data_dir, "landed_incidents"))
-    out = _upsert_run(spark, "stream-throughput", cont.throughput_stream(s), ["window_start"])
+    root = work_dir(spark, "stream-throughput")
+    rates = cont.throughput_stream(cont.landed_stream(spark, stream_path(data_dir, "landed_incidents")))
+    cont.start_upserting(rates, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
+    out = read_latest(spark, f"{root}/table", ["window_start"])
     return out.select("window_start", "window_end", "row_count", "avg_latency_seconds")
 
 

@@ -25,6 +25,7 @@ TUNED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -78,6 +79,13 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path`` that holds anything."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(folder) and len(system.listStatus(folder)) > 0
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root, created through Spark's file system layer."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -107,6 +115,12 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job has written itself in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``stash`` returned, once all that is made from them has been written.
 
@@ -114,6 +128,4 @@ def discard(*tables: DataFrame) -> None:
     """
     for table in tables:
         if folder := _stashed.pop(table, None):
-            spark = table.sparkSession
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            remove_folder(table.sparkSession, folder)

@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.operators import lookups, measures, retrieval, validation
+from faultline.operators import dashboards, lookups, measures, retrieval, validation
 from faultline.operators import incremental as inc
 from faultline.operators import models
 from faultline.plans import assistant, incidents, operations, streams, tools
 from faultline.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, read_table
-from faultline.streaming import continuous, ingest, sinks
+from faultline.streaming import continuous, hours, ingest, sinks
 from faultline.session import work_dir
 
 
@@ -92,9 +92,9 @@ def test_hours_do_not_follow_the_session_zone(spark):
     _raw(spark, [dict(incident_id="a", server_id="S", timestamp=dt.datetime(2026, 6, 1, 10, 10))]).write.parquet(f"{root}/landed")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
-        hourly = continuous.hourly_metrics_stream(continuous.landed_stream(spark, f"{root}/landed"))
-        continuous.start_upserting(hourly, f"{root}/out", f"{root}/ckpt").awaitTermination()
-        rows = sinks.read_latest(spark, f"{root}/out", ["server_id", "hour_bucket"]).collect()
+        tables = hours.HourTables(f"{root}/hours")
+        hours.start_hours(continuous.landed_stream(spark, f"{root}/landed"), tables).awaitTermination()
+        rows = hours.read_hours(spark, tables, with_open=True).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.hour_bucket for r in rows] == [dt.datetime(2026, 6, 1, 10)]
@@ -109,6 +109,23 @@ def test_replay_parts_the_dead_letters(spark, sf_dir):
         assert spark.read.parquet(f"{out}/raw_invalid_incidents").count() == verdicts.count() - valid
 
 
+def test_replay_adds_to_filled_tables(spark, sf_dir):
+    out = work_dir(spark, "test-replay-filled")
+    landed = read_table(spark, sf_dir, "landed_incidents").limit(500)
+    landed.write.parquet(f"{out}/raw_incidents")
+    for _ in range(2):
+        valid = streams.replay_dead_letters(spark, sf_dir, out).where("is_valid").select("incident_id")
+        stored = spark.read.parquet(f"{out}/raw_incidents")
+        assert stored.join(valid, "incident_id", "left_anti").exceptAll(landed).isEmpty()
+        assert stored.count() == 500 + valid.count()
+
+
+def test_metadata_with_a_repeated_key(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    rows = _raw(spark, [dict(incident_id="a", severity="critical", metadata='{"error_code": "1", "error_code": "2"}')])
+    assert dashboards.metadata_explorer(rows).first().error_code == "2"
+
+
 def test_index_refresh_keeps_a_readable_snapshot(spark, sf_dir):
     folder = work_dir(spark, "test-index")
     first = {r.record_id for r in assistant.refresh_retrieval_index(spark, sf_dir, folder).collect()}
@@ -159,7 +176,10 @@ def test_adhoc_sql_runs_queries_over_its_tables_only(spark, sf_dir):
         assert lookups.adhoc_sql(spark, sql, tables).count() == n, sql
     for sql in ["", "drop view t", "select 1; select 2", "insert into t select * from t", "with a as (select 1) insert into t select * from a", "set x=1", "explain select 1",
                 f"select * from parquet.`{sf_dir}/questions.parquet`", "select * from other", "select * from t where id in (select id from other)",
-                "with a as (select * from other) select * from a", "select transform(id) using 'cat' as (x) from t"]:
+                "with a as (select * from other) select * from a", "select transform(id) using 'cat' as (x) from t",
+                "with a as (select * from other), other as (select 1) select * from a", "with other as (select * from other) select * from other",
+                "select reflect('java.lang.System', 'getProperty', 'user.name')", "select id from t where id = (select max(java_method('java.lang.Math', 'abs', -1)) from t)",
+                "select upper(try_reflect('java.lang.System', 'getProperty', name)) from t", "select not_a_function(id) from t"]:
         with pytest.raises(lookups.RefusedQuery, match="read-only"):
             lookups.adhoc_sql(spark, sql, tables)
     rows = tools.adhoc_sql(spark, sf_dir, "WITH f AS (SELECT * FROM fct_incidents) SELECT count(*) AS n FROM f")
@@ -309,6 +329,9 @@ def test_lookback_keeps_older_dates_as_loaded(spark, tmp_path):
     source = fact(("a", old), ("late", old), ("b", edge), ("d", edge), ("c", last), ("e", dt.date(2026, 6, 11)))
     got = inc.lookback_refresh(source, table, days=4)
     assert sorted(r.incident_id for r in got.collect()) == ["a", "b", "c", "d", "e"]
+    # Dates that the source has lost are emptied inside the window and kept before it.
+    got = inc.lookback_refresh(fact(("e", dt.date(2026, 6, 11))), table, days=4)
+    assert sorted(r.incident_id for r in got.collect()) == ["a", "b", "d", "e"]
 
 
 def test_resolution_times_in_whole_hours(spark):
