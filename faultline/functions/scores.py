@@ -26,6 +26,14 @@ def count_sev(level: str, col: str = "severity", ignore_case: bool = True) -> Co
     return F.count_if(s == F.lit(level))
 
 
+def summed_health_aggs(prefix: str = "_h") -> list[Column]:
+    """The same figures as ``health_aggs``, from the rows of an hourly summary."""
+    totals = {"n": "row_count", "c": "critical_count", "w": "warning_count", "i": "info_count"}
+    means = {"cpu": "cpu_percent", "mem": "memory_percent", "lat": "api_latency_ms"}
+    return [*[F.sum(column).alias(f"{prefix}_{name}") for name, column in totals.items()],
+            *[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"count_{m}")).alias(f"{prefix}_{name}") for name, m in means.items()]]
+
+
 def health_aggs(prefix: str = "_h") -> list[Column]:
     """Aggregates needed by every health figure: count, severity counts, metric means."""
     return [

@@ -9,30 +9,29 @@ from pyspark.sql import functions as F
 
 from faultline.functions.variants import allow_repeated_keys
 from faultline.functions.regions import region_name_of
-from faultline.functions.scores import count_sev, health_aggs, health_index, health_score, ratio
+from faultline.functions.scores import count_sev, health_aggs, health_index, health_score, ratio, summed_health_aggs
 from faultline.functions.time import hour_bucket
 from faultline.operators import measures as m
 from faultline.operators.models import METRICS
 from faultline.operators.views import ranked_top
 
 
-def kpi_summary(fact: DataFrame, date_from: dt.date, date_to: dt.date, region_keys: list[int],
+def kpi_summary(fact: DataFrame, summary: DataFrame, date_from: dt.date, date_to: dt.date, region_keys: list[int],
                 event_types: list[str]) -> DataFrame:
-    """Headline figures under date, region and type slicers.
+    """Headline figures under date, region and type slicers, from the fact and its hourly summary.
 
     Availability's total hours are the rolling 30 days ending at the
     sliced rows' latest date, which the date slicer does not narrow.
     """
-    scoped = fact.where(F.col("region_key").isin(region_keys) & F.col("event_type").isin(event_types))
-    s = scoped.where(F.col("event_date").between(F.lit(date_from), F.lit(date_to)))
-    head = s.agg(F.count(F.lit(1)).alias("total_incidents"),
-                 count_sev("CRITICAL").cast("bigint").alias("critical_incidents"),
-                 F.max("event_date").alias("_D"), *health_aggs())
-    head = head.select("total_incidents", "critical_incidents", "_D", health_score().alias("health_score"))
-    rel = m.mttr(s, []).select("mttr_hours")
-    daily = scoped.groupBy("event_date").agg(F.count(F.lit(1)).alias("n"))
+    scope = F.col("region_key").isin(region_keys) & F.col("event_type").isin(event_types)
+    dates = F.col("event_date").between(F.lit(date_from), F.lit(date_to))
+    scoped = summary.where(scope)
+    s = scoped.where(dates)
+    head = s.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("total_incidents"), F.max("event_date").alias("_D"), *summed_health_aggs())
+    head = head.select("total_incidents", "_D", health_score().alias("health_score"))
+    rel = m.mttr(fact.where(scope & dates), [], s).select("critical_incidents", "mttr_hours")
     last = F.broadcast(head.select(F.col("_D").alias("_last")))
-    t = (daily.crossJoin(last)
+    t = (m.daily_counts(scoped, []).crossJoin(last)
          .where((F.col("event_date") >= F.date_sub(F.col("_last"), 29)) & (F.col("event_date") <= F.col("_last")))
          .agg(F.sum("n").alias("_rows30")))
     out = head.crossJoin(rel).crossJoin(t)
@@ -105,12 +104,12 @@ def server_grid(health_view: DataFrame, uptime: DataFrame) -> DataFrame:
                     "info_incidents", *[f"avg_{c}" for c in METRICS], "last_seen_at")
 
 
-def reliability_trend(fact: DataFrame) -> DataFrame:
+def reliability_trend(fact: DataFrame, summary: DataFrame) -> DataFrame:
     """Per date: MTTR within the date, SLA, and availability over the 30 days ending there."""
     by = ["event_date"]
-    rel = m.mttr(fact, by)
-    sl = m.sla(fact, by).select("event_date", "sla_pct")
-    daily = m.daily_counts(fact, [])
+    rel = m.mttr(fact, by, summary)
+    sl = m.sla(summary, by).select("event_date", "sla_pct")
+    daily = m.daily_counts(summary, [])
     w = Window.orderBy(F.unix_date("event_date")).rangeBetween(-29, 0)
     rows30 = daily.select("event_date", F.sum("n").over(w).alias("_rows30"))
     out = rel.join(sl, "event_date").join(rows30, "event_date")
@@ -196,21 +195,22 @@ def anomaly_timeline(raw: DataFrame, threshold: float = 2.0) -> DataFrame:
 def group_anomaly(fact: DataFrame, by: list[str], baseline: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Per group: the hour of its latest event, its rows in that hour of day, and the anomaly flag."""
     latest = fact.groupBy(*by).agg(F.hour(F.max("timestamp")).alias("hour"))
-    per_hour = fact.groupBy(*by, F.hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("_cur"))
+    per_hour = fact.groupBy(*by, F.hour("timestamp").alias("hour")).agg(m.rows_in(fact).alias("_cur"))
     cur = m.join_on(latest, per_hour, [*by, "hour"], "left").join(F.broadcast(baseline), "hour", "left")
     z = m.z_score(F.col("_cur"))
     return cur.select(*by, F.when(F.abs(z) > threshold, 1).otherwise(0).alias("anomaly"))
 
 
-def predicted_risk(fact: DataFrame, uptime: DataFrame) -> DataFrame:
-    """(server, region) pairs with health below 70 or an anomaly in their latest hour."""
-    rows = fact.where(F.col("server_id").isNotNull() & F.col("region_key").isin(1, 2, 3)).withColumn(
+def predicted_risk(summary: DataFrame) -> DataFrame:
+    """(server, region) pairs with health below 70 or an anomaly in their latest hour, from the hourly summary."""
+    rows = summary.where(F.col("server_id").isNotNull() & F.col("region_key").isin(1, 2, 3)).withColumn(
         "region_name", region_name_of(F.col("region_key")))
     by = ["server_id", "region_name"]
-    hs = rows.groupBy(*by).agg(*health_aggs()).select(*by, health_score().alias("health_score"))
-    an = group_anomaly(rows, by, m.hour_baseline(fact))
+    hs = rows.groupBy(*by).agg(*summed_health_aggs()).select(*by, health_score().alias("health_score"))
+    an = group_anomaly(rows, by, m.hour_baseline(summary))
     tr = m.trend_7d(rows, by).select(*by, "trend_literal")
-    out = hs.join(an, by).join(tr, by).join(uptime.select("server_id", "uptime_pct"), "server_id", "left")
+    hours = summary.select("server_id", F.col("timestamp").alias("hour_bucket"), F.col("upper_case_critical_count").alias("critical_count"))
+    out = hs.join(an, by).join(tr, by).join(m.server_uptime(hours).select("server_id", "uptime_pct"), "server_id", "left")
     return out.where((F.col("health_score") < 70) | (F.col("anomaly") == 1)).select(
         *by, "health_score", "anomaly", "uptime_pct", "trend_literal")
 

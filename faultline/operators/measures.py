@@ -35,6 +35,36 @@ def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inne
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
 
 
+def within_limits(cpu_max: float = 90, mem_max: float = 90, latency_max: float = 500) -> Column:
+    """Whether a row's metrics are within the service limits; missing ones are."""
+    limits = {"cpu_percent": cpu_max, "memory_percent": mem_max, "api_latency_ms": latency_max}
+    return reduce(lambda a, b: a & b, [F.coalesce(F.col(c), F.lit(0.0)) <= most for c, most in limits.items()])
+
+
+def hourly_summary(fact: DataFrame) -> DataFrame:
+    """The fact summed per region, server, event type and hour, for jobs that need several measures of it.
+
+    Counts, sums and extremes can be summed further, so measures under any
+    grouping by these columns or the date need no other look at the fact.
+    ``timestamp`` is the start of the hour. Measures that count rows take the
+    summary in place of the fact.
+    """
+    critical = F.coalesce(F.upper("severity") == "CRITICAL", F.lit(False))
+    hour = hour_bucket(F.col("timestamp"))
+    return fact.groupBy("region_key", "server_id", "event_type", "event_date", hour.alias("timestamp")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[count_sev(level).alias(f"{level.lower()}_count") for level in ("CRITICAL", "WARNING", "INFO")],
+        F.count_if(F.col("severity") == "CRITICAL").alias("upper_case_critical_count"),
+        F.count_if(critical & within_limits()).alias("compliant_count"),
+        F.max(F.when(~critical, F.col("timestamp"))).alias("last_calm_at"),
+        *[f(m).alias(f"{name}_{m}") for m in METRICS for name, f in (("sum", F.sum), ("count", F.count))])
+
+
+def rows_in(df: DataFrame) -> Column:
+    """How many rows of the fact there are in a group, of the fact itself or of its hourly summary."""
+    return F.sum("row_count") if "row_count" in df.columns else F.count(F.lit(1))
+
+
 def with_grand_total(agg: DataFrame, source: DataFrame, name: str = "grand_total") -> DataFrame:
     """Attach the row count of ``source`` (one row, broadcast) to every group."""
     total = source.agg(F.count(F.lit(1)).alias(name))
@@ -75,7 +105,7 @@ def hourly_averages(hourly: DataFrame, by: list[str]) -> DataFrame:
 
 def daily_counts(fact: DataFrame, by: list[str]) -> DataFrame:
     """Pre-aggregation used by the period measures: rows per group and event_date."""
-    return fact.groupBy(*by, "event_date").agg(F.count(F.lit(1)).alias("n"))
+    return fact.groupBy(*by, "event_date").agg(rows_in(fact).alias("n"))
 
 
 def period_counts(fact: DataFrame, by: list[str], as_of: dt.datetime) -> DataFrame:
@@ -119,7 +149,7 @@ def incident_growth(fact: DataFrame, start: dt.date, end: dt.date, shift_days: i
                       ratio(c - p, p, default=None).alias("growth_pct"))
 
 
-def hours_to_resolve(fact: DataFrame, by: list[str]) -> DataFrame:
+def hours_to_resolve(fact: DataFrame, by: list[str], summary: DataFrame | None = None) -> DataFrame:
     """Each CRITICAL row that is resolved, with the whole hours until then.
 
     The resolution is the earliest strictly later non-CRITICAL row (NULL
@@ -127,13 +157,18 @@ def hours_to_resolve(fact: DataFrame, by: list[str]) -> DataFrame:
     As only whole hours count, a row before its hour's last non-critical
     time takes 0 hours, and any other lasts until the server's next hour
     with a non-critical row. So only the summaries of hours are sorted, and
-    a server with many rows is spread over its hours.
+    a server with many rows is spread over its hours. Hours are taken from
+    the fact's hourly ``summary`` if there is one.
     """
     keys = [*by, "server_id"]
     rows = fact.where(F.col("server_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         *keys, "timestamp", hour_bucket(F.col("timestamp")).alias("_hour"),
         F.coalesce(F.upper("severity") == "CRITICAL", F.lit(False)).alias("_critical"))
-    hours = rows.groupBy(*keys, "_hour").agg(F.max(F.when(~F.col("_critical"), F.col("timestamp"))).alias("_last"))
+    if summary is None:
+        hours = rows.groupBy(*keys, "_hour").agg(F.max(F.when(~F.col("_critical"), F.col("timestamp"))).alias("_last"))
+    else:
+        known = summary.where(F.col("server_id").isNotNull() & F.col("timestamp").isNotNull())
+        hours = known.groupBy(*keys, F.col("timestamp").alias("_hour")).agg(F.max("last_calm_at").alias("_last"))
     later = Window.partitionBy(*keys).orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.withColumn("_next", F.min(F.when(F.col("_last").isNotNull(), F.col("_hour"))).over(later))
     critical = join_on(rows.where("_critical"), hours, [*keys, "_hour"], "left")
@@ -141,11 +176,15 @@ def hours_to_resolve(fact: DataFrame, by: list[str]) -> DataFrame:
     return critical.select(*keys, "timestamp", taken.alias("hours")).where("hours is not null")
 
 
-def mttr(fact: DataFrame, by: list[str]) -> DataFrame:
-    """critical_incidents, resolved_incidents and mean whole hours to resolve per group."""
-    resolved = hours_to_resolve(fact, by).groupBy(*by).agg(F.count(F.lit(1)).alias("resolved_incidents"),
+def mttr(fact: DataFrame, by: list[str], summary: DataFrame | None = None) -> DataFrame:
+    """critical_incidents, resolved_incidents and mean whole hours to resolve per group.
+
+    With the fact's hourly ``summary``, only its critical rows are read.
+    """
+    resolved = hours_to_resolve(fact, by, summary).groupBy(*by).agg(F.count(F.lit(1)).alias("resolved_incidents"),
                                                            F.avg(F.col("hours").cast("double")).alias("mttr_hours"))
-    crit = fact.groupBy(*by).agg(count_sev("CRITICAL").cast("bigint").alias("critical_incidents"))
+    counted = count_sev("CRITICAL") if summary is None else F.coalesce(F.sum("critical_count"), F.lit(0))
+    crit = (fact if summary is None else summary).groupBy(*by).agg(counted.cast("bigint").alias("critical_incidents"))
     out = join_on(crit, resolved, by, "left") if by else crit.crossJoin(resolved)
     return out.select(*by, "critical_incidents",
                       F.coalesce(F.col("resolved_incidents"), F.lit(0)).cast("bigint").alias("resolved_incidents"),
@@ -158,15 +197,13 @@ def availability(mttr_col: Column, critical: Column, total_hours: Column) -> Col
     return F.when(total_hours == 0, F.lit(1.0)).otherwise(num / total_hours.cast("double"))
 
 
-def sla(fact: DataFrame, by: list[str], cpu_max: float = 90, mem_max: float = 90,
-        latency_max: float = 500) -> DataFrame:
+def sla(fact: DataFrame, by: list[str]) -> DataFrame:
     """Share of CRITICAL rows within limits (NULL metrics pass); 1 without critical rows."""
-    crit = F.upper(F.col("severity")) == "CRITICAL"
-    ok = crit & (F.coalesce(F.col("cpu_percent"), F.lit(0.0)) <= cpu_max) & \
-        (F.coalesce(F.col("memory_percent"), F.lit(0.0)) <= mem_max) & \
-        (F.coalesce(F.col("api_latency_ms"), F.lit(0.0)) <= latency_max)
-    agg = fact.groupBy(*by).agg(F.count_if(crit).cast("bigint").alias("critical_incidents"),
-                                F.count_if(ok).cast("bigint").alias("compliant_incidents"))
+    if "row_count" in fact.columns:
+        critical, compliant = F.sum("critical_count"), F.sum("compliant_count")
+    else:
+        critical, compliant = count_sev("CRITICAL"), F.count_if((F.upper("severity") == "CRITICAL") & within_limits())
+    agg = fact.groupBy(*by).agg(critical.cast("bigint").alias("critical_incidents"), compliant.cast("bigint").alias("compliant_incidents"))
     return agg.withColumn("sla_pct", ratio(F.col("compliant_incidents"), F.col("critical_incidents"), default=1.0))
 
 
@@ -245,7 +282,7 @@ def hour_baseline(fact: DataFrame) -> DataFrame:
     At most 24 rows, so joins against it are broadcast.
     """
     dh = fact.groupBy(F.to_date("timestamp").alias("_d"), F.hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("_c"))
+        rows_in(fact).alias("_c"))
     return dh.groupBy("hour").agg(F.avg("_c").alias("baseline_mean"), F.stddev_pop("_c").alias("baseline_std"))
 
 

@@ -20,7 +20,8 @@ KPI_TYPES = ["cpu_spike", "api_latency", "db_error"]
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures under the date, region and event type slicers."""
-    return d.kpi_summary(Star.load(spark, data_dir).enriched, KPI_FROM, KPI_TO, KPI_REGIONS, KPI_TYPES)
+    s = Star.load(spark, data_dir)
+    return d.kpi_summary(s.enriched, s.summary, KPI_FROM, KPI_TO, KPI_REGIONS, KPI_TYPES)
 
 
 def incident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def server_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return d.reliability_trend(Star.load(spark, data_dir).enriched)
+    s = Star.load(spark, data_dir)
+    return d.reliability_trend(s.enriched, s.summary)
 
 
 def status_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +79,7 @@ def anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Star.load(spark, data_dir)
-    return d.predicted_risk(s.enriched, m.server_uptime(s.hourly))
+    return d.predicted_risk(Star.load(spark, data_dir).summary)
 
 
 def root_cause_narrative(spark: SparkSession, data_dir: str) -> DataFrame:

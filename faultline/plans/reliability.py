@@ -44,10 +44,10 @@ def incident_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mttr_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: MTTR and availability over the rolling 30 days and over 720 h per server."""
-    fact = Star.load(spark, data_dir).enriched
-    rel = m.mttr(fact, REGION)
-    per = m.period_counts(fact, REGION, AS_OF).select(*REGION, "rolling_30_days")
-    servers = fact.groupBy(*REGION).agg(F.count_distinct("server_id").alias("_servers"))
+    star = Star.load(spark, data_dir)
+    rel = m.mttr(star.enriched, REGION, star.summary)
+    per = m.period_counts(star.summary, REGION, AS_OF).select(*REGION, "rolling_30_days")
+    servers = star.summary.groupBy(*REGION).agg(F.count_distinct("server_id").alias("_servers"))
     out = m.join_on(m.join_on(rel, per, REGION, "left"), servers, REGION, "left")
     t30 = F.col("rolling_30_days") * 24
     t720 = F.col("_servers") * 720

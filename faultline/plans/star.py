@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.functions.regions import dim_regions
 from faultline.operators import models
+from faultline.operators.measures import hourly_summary
+from faultline.session import stash
 from faultline.sources.tables import read_landed
 
 
@@ -59,6 +61,11 @@ class Star:
     def hourly(self) -> DataFrame:
         return models.fct_metrics(self.stg_events)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The fact summed per region, server, type and hour: stored, so that all measures of a job share one scan."""
+        return stash(hourly_summary(self.enriched), "hourly-summary")
+
     @cached_property
     def mart(self) -> DataFrame:
         return models.mart_dashboard(self.hourly)

@@ -15,6 +15,7 @@ from faultline.plans import assistant, incidents, operations, streams, tools
 from faultline.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, read_table
 from faultline.streaming import continuous, hours, ingest, sinks
 from faultline.session import work_dir
+from tests.test_star_store import same_rows
 
 
 def _messages(spark, values):
@@ -357,3 +358,13 @@ def test_staged_events_stay_unique_over_batches_and_restarts(spark, tmp_path):
     next_day = day + dt.timedelta(hours=2)
     assert land_and_run(("a", day), ("a", day), ("b", next_day), ("n", None)) == ["a", "b", "n"]
     assert land_and_run(("a", day), ("a", next_day), ("c", next_day), ("n", None)) == ["a", "a", "b", "c", "n"]
+
+
+def test_measures_of_the_hourly_summary_equal_those_of_the_fact(spark, odd_dir):
+    fact = models.enrich(models.stg_events(read_table(spark, odd_dir, "landed_incidents")))
+    summary = measures.hourly_summary(fact)
+    for by in ([], ["event_date"], ["region_key", "event_type"]):
+        for measure in (measures.daily_counts, measures.sla):
+            same_rows(measure(summary, by), measure(fact, by))
+        same_rows(measures.mttr(fact, by, summary), measures.mttr(fact, by))
+    same_rows(measures.hour_baseline(summary), measures.hour_baseline(fact))
