@@ -9,6 +9,7 @@ joins that find touched keys are semi/anti joins on the model keys.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -162,9 +163,20 @@ def refresh_mart(raw: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(changed.schema).parquet(mart_path).drop("event_date")
 
 
-def retention(df: DataFrame, as_of: dt.datetime, days: int = 30, date_col: str = "event_date") -> DataFrame:
-    """Rows whose date is on or after date(as_of) - days; a partition filter on date-laid-out tables."""
-    return df.where(F.col(date_col) >= F.lit(as_of.date() - dt.timedelta(days=days)))
+def write_retained(df: DataFrame, folder: str, as_of: dt.datetime, days: int = 30, date_col: str = "event_date") -> DataFrame:
+    """Write a dated table to the new folder ``folder``, drop its dates before date(as_of) - days, and return it.
+
+    The table is in Spark's catalog with one partition per date, so dropping one
+    removes its folder and reads no rows. Rows without a date are not written.
+    """
+    spark, name = df.sparkSession, f"retained_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}'")
+    df.where(F.col(date_col).isNotNull()).repartitionByRange(date_col, F.rand(7)).write.partitionBy(date_col).saveAsTable(f"{name}.dated")
+    first = (as_of.date() - dt.timedelta(days=days)).isoformat()
+    dates = [row.partition.split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {name}.dated").collect()]
+    if old := [f"PARTITION ({date_col} = DATE'{date}')" for date in dates if date < first]:
+        spark.sql(f"ALTER TABLE {name}.dated DROP {', '.join(old)}")
+    return spark.table(f"{name}.dated")
 
 
 def append_missing(rows: DataFrame, path: str) -> None:

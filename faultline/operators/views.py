@@ -184,11 +184,16 @@ def server_cpu_by_region(enriched: DataFrame, regions: DataFrame, start: dt.date
             .select("region_name", "avg_cpu_percent").distinct())
 
 
-def approx_distinct_servers(raw: DataFrame, start: dt.date, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct servers since a date, beside the exact count."""
-    rows = raw.where(F.to_date("timestamp") >= F.lit(start))
-    return rows.agg(F.approx_count_distinct("server_id", rsd).cast("bigint").alias("server_estimate"),
-                    F.count_distinct("server_id").alias("exact_servers"))
+def daily_server_sketches(raw: DataFrame) -> DataFrame:
+    """A sketch per date of the servers that reported incidents: some kilobytes, however many rows the date has."""
+    known = raw.where(F.col("server_id").isNotNull())
+    return known.groupBy(F.to_date("timestamp").alias("event_date")).agg(F.hll_sketch_agg("server_id", F.lit(12)).alias("servers"))
+
+
+def servers_since(sketches: DataFrame, start: dt.date) -> DataFrame:
+    """An estimate of the distinct servers since a date, from the daily sketches alone; within some percent."""
+    merged = sketches.where(F.col("event_date") >= F.lit(start)).agg(F.hll_union_agg("servers").alias("servers"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate("servers"), F.lit(0)).alias("server_estimate"))
 
 
 def hourly_type_server_slice(raw: DataFrame, types: list[str], servers: list[str],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions.time import ntz
 from faultline.operators import forecast, models, patterns, views
 from faultline.operators import incremental as inc
+from faultline.operators.layout import describe_files, write_clustered
 from faultline.plans.star import Star, refresh_star_schema_tables
 from faultline.session import work_dir
 from faultline.sources.tables import RAW_COLUMNS
@@ -119,8 +120,13 @@ def server_cpu_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.server_cpu_by_region(s.enriched, s.regions, CPU_SINCE_DATE)
 
 
-def approx_distinct_servers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.approx_distinct_servers(Star.load(spark, data_dir).raw, SINCE_DATE)
+def approx_distinct_servers(spark: SparkSession, data_dir: str, start: dt.date = SINCE_DATE, out: str | None = None) -> DataFrame:
+    """An estimate of the distinct servers since ``start``, from daily sketches stored in the new folder ``out``, beside the exact number."""
+    out = out or f"{work_dir(spark, 'sketches')}/daily_servers"
+    raw = Star.load(spark, data_dir).raw
+    views.daily_server_sketches(raw).coalesce(1).write.parquet(out)
+    exact = raw.where(F.to_date("timestamp") >= F.lit(start)).agg(F.count_distinct("server_id").alias("exact_servers"))
+    return views.servers_since(spark.read.parquet(out), start).crossJoin(exact)
 
 
 def hourly_type_server_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +172,13 @@ def refresh_dashboard_mart(spark: SparkSession, data_dir: str, folder: str | Non
     return inc.refresh_mart(raw.where(loaded >= ntz(cut)), folder)
 
 
+def cluster_incident_fact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the fact in the new folder ``out``, clustered for lookups by hour, server, severity or type; returns what each file covers."""
+    out = out or f"{work_dir(spark, 'clustered')}/fct_incidents"
+    write_clustered(Star.load(spark, data_dir).fact, out, {"event_type": 2, "severity": 3, "timestamp": 4, "server_id": 4}, files=96)
+    return describe_files(spark.read.parquet(out), ["timestamp", "server_id", "severity", "event_type"])
+
+
 __all__ = [
     "refresh_star_schema",
     "dedup_incidents",
@@ -193,4 +206,5 @@ __all__ = [
     "mine_event_precursors",
     "forecast_incident_volume",
     "refresh_dashboard_mart",
+    "cluster_incident_fact",
 ]

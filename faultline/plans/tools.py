@@ -75,9 +75,11 @@ def export_daily_json(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.read.text(out).withColumnRenamed("value", "json")
 
 
-def retention_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = Star.load(spark, data_dir).enriched
-    return inc.retention(raw, RETENTION_AS_OF, RETENTION_DAYS).select("incident_id", "timestamp", "ingested_at")
+def retention_window(spark: SparkSession, data_dir: str, as_of: dt.datetime = RETENTION_AS_OF, days: int = RETENTION_DAYS,
+                     folder: str | None = None) -> DataFrame:
+    """The incidents laid out by date in the new folder ``folder``, without the dates older than ``days`` before ``as_of``."""
+    kept = inc.write_retained(Star.load(spark, data_dir).enriched, folder or work_dir(spark, "retention"), as_of, days)
+    return kept.select("incident_id", "timestamp", "ingested_at")
 
 
 def lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
