@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ from faultline.operators.models import METRICS
 from faultline.operators.views import ranked_top
 
 
-def kpi_summary(fact: DataFrame, summary: DataFrame, date_from: dt.date, date_to: dt.date, region_keys: list[int],
-                event_types: list[str]) -> DataFrame:
+def kpi_summary(fact: DataFrame, summary: DataFrame, date_from: dt.date, date_to: dt.date, region_keys: Sequence[int],
+                event_types: Sequence[str]) -> DataFrame:
     """Headline figures under date, region and type slicers, from the fact and its hourly summary.
 
     Availability's total hours are the rolling 30 days ending at the
     sliced rows' latest date, which the date slicer does not narrow.
     """
-    scope = F.col("region_key").isin(region_keys) & F.col("event_type").isin(event_types)
+    scope = F.col("region_key").isin(*region_keys) & F.col("event_type").isin(*event_types)
     dates = F.col("event_date").between(F.lit(date_from), F.lit(date_to))
     scoped = summary.where(scope)
     s = scoped.where(dates)

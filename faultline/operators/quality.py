@@ -8,6 +8,8 @@ table once or twice whatever the number of checks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +45,14 @@ def incident_suite(fact: DataFrame, as_of: dt.datetime, min_daily_rows: int = 1_
                    cpu_range: tuple[float, float] = (0, 100), latency_p99_range: tuple[float, float] = (0, 5000),
                    null_columns: tuple[str, ...] = ("cpu_percent", "memory_percent", "api_latency_ms",
                                                     "cpu_spike_count", "memory_spike_count", "api_latency_count",
-                                                    "auth_failure_count")) -> DataFrame:
-    """The eight expectations on the incident fact, one row per check."""
+                                                    "auth_failure_count"),
+                   custom: Mapping[str, str] | None = None) -> DataFrame:
+    """The eight expectations on the incident fact, one row per check.
+
+    ``custom`` adds checks by name, each the SQL condition of a row that fails
+    it; they are counted in the same scan.
+    """
+    custom = custom or {}
     today = F.lit(as_of.date())
     floor_date = F.lit((as_of - dt.timedelta(hours=48)).date())
     latency, (p99_low, p99_high) = F.col("api_latency_ms"), latency_p99_range
@@ -61,7 +69,8 @@ def incident_suite(fact: DataFrame, as_of: dt.datetime, min_daily_rows: int = 1_
         F.when(p99_fits, 0).otherwise(1)
         .alias("api_latency_99th_percentile_0_to_5000ms"),
         F.count_if(reduce(lambda a, b: a & b, [F.col(c).isNull() for c in null_columns]))
-        .alias("no_rows_with_all_metrics_null"))
+        .alias("no_rows_with_all_metrics_null"),
+        *[F.count_if(F.expr(condition)).alias(name) for name, condition in custom.items()])
     daily = fact.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).agg(
         F.count_if(F.col("n") <= min_daily_rows).alias("daily_row_count_gt_1m"))
     keys = fact.groupBy("incident_id").agg(F.count(F.lit(1)).alias("n")).agg(
@@ -70,7 +79,7 @@ def incident_suite(fact: DataFrame, as_of: dt.datetime, min_daily_rows: int = 1_
         "incident_id_no_duplicates_no_nulls", F.col("_null_ids") + F.col("_dup_keys"))
     names = ["daily_row_count_gt_1m", "incident_id_no_duplicates_no_nulls", "timestamp_last_48_hours_only",
              "severity_allowed_values", "region_allowed_values", "cpu_values_between_0_and_100",
-             "api_latency_99th_percentile_0_to_5000ms", "no_rows_with_all_metrics_null"]
+             "api_latency_99th_percentile_0_to_5000ms", "no_rows_with_all_metrics_null", *custom]
     return finish_suite(_unpivot(one, names), as_of)
 
 
@@ -89,36 +98,46 @@ def save_suite(results: DataFrame, path: str) -> None:
     results.coalesce(1).write.mode("overwrite").json(path)
 
 
-def not_null(df: DataFrame, column: str) -> Column:
-    return F.count_if(F.col(column).isNull())
-
-
-def unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values occurring more than once (one row, failed_count)."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.count_if(F.col("n") > 1).alias("failed_count")))
+@dataclass(frozen=True)
+class ColumnTests:
+    """What the columns of a table promise."""
+    not_null: Sequence[str] = ()
+    #: Columns without a repeated value.
+    unique: Sequence[str] = ()
+    #: Column -> the values that it may have.
+    accepted: Mapping[str, Sequence] = field(default_factory=dict)
+    #: Column -> (table, column) that holds all its values.
+    references: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
 
-def accepted_values_violations(df: DataFrame, column: str, values: list) -> DataFrame:
-    """Distinct non-NULL values outside the accepted list."""
-    return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values)).select(column).distinct()
-            .agg(F.count(F.lit(1)).alias("failed_count")))
+def run_column_tests(tables: dict[str, DataFrame], promised: dict[str, ColumnTests]) -> DataFrame:
+    """A row per promise with the number of its failures: null rows, repeated values, values not accepted, or rows without a parent.
 
-
-def relationship_violations(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Rows with a non-NULL key that has no parent row."""
-    keys = parent.select(F.col(field).alias(column)).distinct()
-    return (child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-            .agg(F.count(F.lit(1)).alias("failed_count")))
-
-
-def column_tests(tests: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
-    """Union of (model, column, test, failed_count) rows, each test a one-row frame."""
-    parts = [df.select(F.lit(model).alias("model"), F.lit(col).alias("column_name"), F.lit(test).alias("test"),
-                       F.col("failed_count").cast("bigint"))
-             for model, col, test, df in tests]
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.withColumn("success", F.col("failed_count") == 0)
+    All columns of a table are tested for nulls and accepted values in one scan.
+    Unique columns and references each need one more, of their own column. Nulls only
+    fail ``not_null``.
+    """
+    parts = []
+
+    def add(model: str, named: dict[tuple[str, str], Column], rows: DataFrame) -> None:
+        if named:
+            one = rows.agg(*[count.cast("bigint").alias(f"_{i}") for i, count in enumerate(named.values())])
+            cells = [F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                              F.coalesce(F.col(f"_{i}"), F.lit(0).cast("bigint")).alias("failed_count")) for i, (column, test) in enumerate(named)]
+            parts.append(one.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*"))
+
+    for model, its in promised.items():
+        table = tables[model]
+        counts = {(c, "not_null"): F.count_if(F.col(c).isNull()) for c in its.not_null}
+        counts |= {(c, "accepted_values"): F.count_distinct(F.when(~F.col(c).isin(*values), F.col(c))) for c, values in its.accepted.items()}
+        add(model, counts, table)
+        for column in its.unique:
+            repeated = table.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+            add(model, {(column, "unique"): F.count_if(F.col("n") > 1)}, repeated)
+        for column, (parent, key) in its.references.items():
+            keys = tables[parent].select(F.col(key).alias(column)).distinct()
+            add(model, {(column, "relationships"): F.count("*")}, table.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti"))
+    return reduce(DataFrame.unionByName, parts).withColumn("success", F.col("failed_count") == 0)
 
 
 def reconcile(source: DataFrame, target: DataFrame, row_tol: float = 0.005, sum_tol: float = 0.001) -> DataFrame:

@@ -7,6 +7,7 @@ dimension rows afterwards (broadcast: the dimension has a fixed size).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -196,9 +197,9 @@ def servers_since(sketches: DataFrame, start: dt.date) -> DataFrame:
     return merged.select(F.coalesce(F.hll_sketch_estimate("servers"), F.lit(0)).alias("server_estimate"))
 
 
-def hourly_type_server_slice(raw: DataFrame, types: list[str], servers: list[str],
+def hourly_type_server_slice(raw: DataFrame, types: Sequence[str], servers: Sequence[str],
                              as_of: dt.datetime) -> DataFrame:
     rows = since(raw, as_of, dt.timedelta(hours=24)).where(
-        F.col("event_type").isin(types) & F.col("server_id").isin(servers))
+        F.col("event_type").isin(*types) & F.col("server_id").isin(*servers))
     return rows.groupBy("event_type", "server_id", hour_bucket(F.col("timestamp")).alias("hour_bucket")).agg(
         F.count(F.lit(1)).alias("event_count"), F.avg("cpu_percent").alias("avg_cpu"))

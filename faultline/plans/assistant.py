@@ -23,14 +23,14 @@ def _since(as_of: dt.datetime):
     return ntz(dt.datetime.combine(as_of.date() - dt.timedelta(days=1), dt.time()))
 
 
-def incident_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_summaries(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """One sentence per fact row loaded since the start of the day before as_of."""
     fact = Star.load(spark, data_dir).enriched
-    return rag.incident_summaries(fact, _since(AS_OF)).select("incident_id", "ingested_at", "summary")
+    return rag.incident_summaries(fact, _since(as_of)).select("incident_id", "ingested_at", "summary")
 
 
-def _new_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    summaries = rag.incident_summaries(Star.load(spark, data_dir).fact, _since(AS_OF))
+def _new_records(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    summaries = rag.incident_summaries(Star.load(spark, data_dir).fact, _since(as_of))
     latest = models.latest_per_key(summaries, ["incident_id"], [F.col("ingested_at").desc()])
     return rag.embed(rag.index_records(latest))
 
@@ -48,40 +48,40 @@ def refresh_retrieval_index(spark: SparkSession, data_dir: str, snapshots: str |
     return read_snapshot(spark, snapshots, stored.schema)
 
 
-def embed_incident_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_incident_texts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Recent incident summaries with their embedding vectors."""
-    s = rag.incident_summaries(Star.load(spark, data_dir).enriched, _since(AS_OF))
+    s = rag.incident_summaries(Star.load(spark, data_dir).enriched, _since(as_of))
     return rag.embed(s.select("incident_id", "summary"), text_col="summary")
 
 
-def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_topk(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return rag.vector_topk(read_table(spark, data_dir, "index_snapshot"), read_table(spark, data_dir, "questions"),
-                           TOP_K)
+                           k)
 
 
-def keyword_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_topk(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return rag.keyword_topk(read_table(spark, data_dir, "index_snapshot"), read_table(spark, data_dir, "questions"),
-                            TOP_K)
+                            k)
 
 
-def retrieve_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rag.retrieve(read_table(spark, data_dir, "index_snapshot"), read_table(spark, data_dir, "questions"), TOP_K)
+def retrieve_similar(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    return rag.retrieve(read_table(spark, data_dir, "index_snapshot"), read_table(spark, data_dir, "questions"), k)
 
 
-def _digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _digests(spark: SparkSession, data_dir: str, rows: int = DIGEST_ROWS) -> DataFrame:
     questions = read_table(spark, data_dir, "questions")
-    return rag.digest(questions, read_table(spark, data_dir, "landed_incidents"), DIGEST_ROWS)
+    return rag.digest(questions, read_table(spark, data_dir, "landed_incidents"), rows)
 
 
 def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _digests(spark, data_dir)
 
 
-def build_prompt_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_prompt_context(spark: SparkSession, data_dir: str, k: int = TOP_K, rows: int = DIGEST_ROWS) -> DataFrame:
     questions = read_table(spark, data_dir, "questions")
     index = read_table(spark, data_dir, "index_snapshot")
-    current = rag.current_incidents(read_table(spark, data_dir, "landed_incidents"), questions, DIGEST_ROWS)
-    similar = rag.retrieve(index, questions, TOP_K)
+    current = rag.current_incidents(read_table(spark, data_dir, "landed_incidents"), questions, rows)
+    similar = rag.retrieve(index, questions, k)
     return rag.prompt_context(questions, current, similar, index)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,15 @@ from faultline.plans.star import Star
 AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
 KPI_FROM = dt.date(2026, 6, 15)
 KPI_TO = dt.date(2026, 6, 30)
-KPI_REGIONS = [1, 3]
-KPI_TYPES = ["cpu_spike", "api_latency", "db_error"]
+KPI_REGIONS = (1, 3)
+KPI_TYPES = ("cpu_spike", "api_latency", "db_error")
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, date_from: dt.date = KPI_FROM, date_to: dt.date = KPI_TO,
+                region_keys: Sequence[int] = KPI_REGIONS, event_types: Sequence[str] = KPI_TYPES) -> DataFrame:
     """Headline figures under the date, region and event type slicers."""
     s = Star.load(spark, data_dir)
-    return d.kpi_summary(s.enriched, s.summary, KPI_FROM, KPI_TO, KPI_REGIONS, KPI_TYPES)
+    return d.kpi_summary(s.enriched, s.summary, date_from, date_to, region_keys, event_types)
 
 
 def incident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +46,9 @@ def resource_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.resource_trend(Star.load(spark, data_dir).enriched)
 
 
-def server_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_grid(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     s = Star.load(spark, data_dir)
-    return d.server_grid(views.server_health_view(s.stg_events, AS_OF), m.server_uptime(s.hourly))
+    return d.server_grid(views.server_health_view(s.stg_events, as_of), m.server_uptime(s.hourly))
 
 
 def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +56,11 @@ def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.reliability_trend(s.enriched, s.summary)
 
 
-def status_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_bands(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     s = Star.load(spark, data_dir)
     known = s.stg_events.where("server_id IS NOT NULL")
     return d.status_bands(m.health(known, ["server_id"]), m.server_uptime(s.hourly),
-                          views.server_health_view(known, AS_OF))
+                          views.server_health_view(known, as_of))
 
 
 def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ SINCE_DATE = dt.date(2026, 6, 1)
 CPU_SINCE_DATE = dt.date(2026, 6, 24)
 FORECAST_FROM = dt.datetime(2026, 6, 24)
 MART_CUT = dt.datetime(2026, 6, 20, 10, 30)
-SLICE_TYPES = ["cpu_spike", "memory_full"]
-SLICE_SERVERS = ["APP-001", "APP-002"]
+SLICE_TYPES = ("cpu_spike", "memory_full")
+SLICE_SERVERS = ("APP-001", "APP-002")
 
 FACT_COLUMNS = RAW_COLUMNS + ["region_key", "event_date"] + models.COUNTER_COLUMNS
 
@@ -57,9 +58,9 @@ def hourly_server_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.load(spark, data_dir).mart
 
 
-def incidents_daily_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_daily_agg(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Deduplicated incidents per date, cleaned region and type with a mean severity score."""
-    return models.incidents_daily_agg(Star.load(spark, data_dir).stg_incidents, ntz(AS_OF))
+    return models.incidents_daily_agg(Star.load(spark, data_dir).stg_incidents, ntz(as_of))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,8 @@ def hourly_incidents_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.hourly_incidents_view(s.enriched, s.regions)
 
 
-def server_health_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.server_health_view(Star.load(spark, data_dir).stg_events, AS_OF)
+def server_health_view(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return views.server_health_view(Star.load(spark, data_dir).stg_events, as_of)
 
 
 def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,25 +100,25 @@ def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.regional_summary(s.enriched, s.regions)
 
 
-def severity_last_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.severity_last_24h(Star.load(spark, data_dir).raw, AS_OF)
+def severity_last_24h(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return views.severity_last_24h(Star.load(spark, data_dir).raw, as_of)
 
 
-def avg_cpu_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.avg_cpu_7d(Star.load(spark, data_dir).raw, AS_OF)
+def avg_cpu_7d(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return views.avg_cpu_7d(Star.load(spark, data_dir).raw, as_of)
 
 
-def incident_summary_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.incident_summary_24h(Star.load(spark, data_dir).raw, AS_OF)
+def incident_summary_24h(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return views.incident_summary_24h(Star.load(spark, data_dir).raw, as_of)
 
 
-def top_servers_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.top_servers_30d(Star.load(spark, data_dir).raw, AS_OF, k=10)
+def top_servers_30d(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return views.top_servers_30d(Star.load(spark, data_dir).raw, as_of, k=10)
 
 
-def server_cpu_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_cpu_by_region(spark: SparkSession, data_dir: str, start: dt.date = CPU_SINCE_DATE) -> DataFrame:
     s = Star.load(spark, data_dir)
-    return views.server_cpu_by_region(s.enriched, s.regions, CPU_SINCE_DATE)
+    return views.server_cpu_by_region(s.enriched, s.regions, start)
 
 
 def approx_distinct_servers(spark: SparkSession, data_dir: str, start: dt.date = SINCE_DATE, out: str | None = None) -> DataFrame:
@@ -129,8 +130,9 @@ def approx_distinct_servers(spark: SparkSession, data_dir: str, start: dt.date =
     return views.servers_since(spark.read.parquet(out), start).crossJoin(exact)
 
 
-def hourly_type_server_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.hourly_type_server_slice(Star.load(spark, data_dir).raw, SLICE_TYPES, SLICE_SERVERS, AS_OF)
+def hourly_type_server_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                             event_types: Sequence[str] = SLICE_TYPES, servers: Sequence[str] = SLICE_SERVERS) -> DataFrame:
+    return views.hourly_type_server_slice(Star.load(spark, data_dir).raw, event_types, servers, as_of)
 
 
 def incidents_cleaned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "offset_commits"))
 
 
-def ingest_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mon.ingest_window(read_table(spark, data_dir, "landed_incidents"), PROBE_AS_OF, minutes=5)
+def ingest_window_stats(spark: SparkSession, data_dir: str, as_of: dt.datetime = PROBE_AS_OF) -> DataFrame:
+    return mon.ingest_window(read_table(spark, data_dir, "landed_incidents"), as_of, minutes=5)
 
 
-def ingest_health_probe(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ingest_health_probe(spark: SparkSession, data_dir: str, out: str | None = None,
+                        as_of: dt.datetime = PROBE_AS_OF, group: str = CONSUMER_GROUP, topic: str = TOPIC) -> DataFrame:
     """Append one pipeline health row to the metrics table ``out`` and return that table."""
     out = out or f"{work_dir(spark, 'health')}/metrics"
-    stats = mon.ingest_window(read_table(spark, data_dir, "landed_incidents"), PROBE_AS_OF, minutes=5)
-    row = mon.pipeline_health(stats, consumer_lag(spark, data_dir), PROBE_AS_OF, CONSUMER_GROUP, TOPIC)
+    stats = mon.ingest_window(read_table(spark, data_dir, "landed_incidents"), as_of, minutes=5)
+    row = mon.pipeline_health(stats, consumer_lag(spark, data_dir), as_of, group, topic)
     mon.append_pipeline_health(row, out)
     return spark.read.schema(row.schema).parquet(out)
 
@@ -43,13 +45,14 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.load_stats(read_table(spark, data_dir, "load_runs"))
 
 
-def slowest_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mon.slowest_queries(read_table(spark, data_dir, "query_history"), AS_OF, k=100)
+def slowest_queries(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return mon.slowest_queries(read_table(spark, data_dir, "query_history"), as_of, k=100)
 
 
-def query_time_breakdown(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def query_time_breakdown(spark: SparkSession, data_dir: str, out: str | None = None,
+                         as_of: dt.datetime = AS_OF) -> DataFrame:
     """Write where the slowest queries spent their time as CSV without a header to the new folder ``out``."""
-    rows = stash(mon.query_time_breakdown(read_table(spark, data_dir, "query_history"), AS_OF, k=100), "query-times")
+    rows = stash(mon.query_time_breakdown(read_table(spark, data_dir, "query_history"), as_of, k=100), "query-times")
     rows.coalesce(1).write.csv(out or f"{work_dir(spark, 'query-times')}/report", header=False)
     return rows
 
@@ -64,56 +67,65 @@ def daily_credit_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.daily_credit_quota(read_table(spark, data_dir, "warehouse_metering"), quota=100.0)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
     return mon.source_freshness({"raw.incidents": read_table(spark, data_dir, "landed_incidents"),
                                  "raw.invalid_incidents": read_table(spark, data_dir, "rejected_incidents")},
-                                FRESHNESS_AS_OF)
+                                as_of)
 
 
-def run_quality_suite(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Check the eight expectations on the incident fact.
+def run_quality_suite(spark: SparkSession, data_dir: str, out: str | None = None, as_of: dt.datetime = AS_OF,
+                      custom: Mapping[str, str] | None = None) -> DataFrame:
+    """Check the eight expectations on the incident fact, and any further ones.
+
+    ``custom`` names them, each with the SQL condition of a row that fails it.
 
     The results and the overall one are saved as JSON in the folders
     ``checks`` and ``overall`` under ``out``.
     """
     out = out or work_dir(spark, "quality")
-    results = stash(q.incident_suite(Star.load(spark, data_dir).fact, AS_OF), "quality")
+    results = stash(q.incident_suite(Star.load(spark, data_dir).fact, as_of, custom=custom), "quality")
     q.save_suite(results, f"{out}/checks")
     q.save_suite(q.suite_passed(results), f"{out}/overall")
     return results
 
 
+REGIONS = ("Bangalore", "Singapore", "Tokyo")
+SEVERITIES = ("INFO", "WARNING", "CRITICAL")
+COUNTERS = ("cpu_spike_count", "memory_spike_count", "api_latency_count", "auth_failure_count")
+
+#: What the landing tables and the models promise of their columns.
+PROMISED = {
+    "incidents": q.ColumnTests(
+        not_null=["incident_id", "timestamp", "server_id", "region", "event_type", "severity", "ingested_at"],
+        unique=["incident_id"], accepted={"region": REGIONS, "severity": SEVERITIES}),
+    "invalid_incidents": q.ColumnTests(not_null=["incident_id", "ingested_at"], unique=["incident_id"]),
+    "stg_events": q.ColumnTests(not_null=["incident_id", "timestamp", "server_id"], accepted={"severity": SEVERITIES}),
+    "stg_incidents": q.ColumnTests(
+        not_null=["incident_id", "incident_timestamp", "incident_date", "incident_hour", "server_id", "region", "region_clean",
+                  "event_type", "severity", "ingested_at"],
+        unique=["incident_id"], accepted={"severity": SEVERITIES, "region_clean": REGIONS},
+        references={"region_clean": ("dim_regions", "region_name")}),
+    "stg_incident_metrics": q.ColumnTests(not_null=["server_id", "incident_hour", *COUNTERS, "last_ingested_at"]),
+    "fct_incidents": q.ColumnTests(
+        not_null=["incident_id", "server_id", "region_key", "event_date", "severity", "event_type", *COUNTERS, "ingested_at"],
+        unique=["incident_id"], accepted={"severity": SEVERITIES},
+        references={"incident_id": ("stg_incidents", "incident_id"), "region_key": ("dim_regions", "region_id"),
+                    "server_id": ("dim_servers", "server_id")}),
+    "fct_metrics": q.ColumnTests(references={"server_id": ("dim_servers", "server_id")}),
+    "dim_regions": q.ColumnTests(
+        not_null=["region_id", "region_name", "timezone", "is_active", "dbt_valid_from"],
+        unique=["region_id", "region_name"], accepted={"region_name": REGIONS}),
+    "dim_servers": q.ColumnTests(not_null=["server_id"], unique=["server_id"]),
+}
+
+
 def model_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared column tests of the staging, dimension and fact models."""
+    """Which columns of the landing tables and models keep what they promise: see ``PROMISED``."""
     s = Star.load(spark, data_dir)
-    sev = ["INFO", "WARNING", "CRITICAL"]
-
-    def nn(df: DataFrame, c: str) -> DataFrame:
-        return df.agg(q.not_null(df, c).alias("failed_count"))
-
-    tests = [
-        ("stg_events", "incident_id", "not_null", nn(s.stg_events, "incident_id")),
-        ("stg_events", "timestamp", "not_null", nn(s.stg_events, "timestamp")),
-        ("stg_events", "server_id", "not_null", nn(s.stg_events, "server_id")),
-        ("stg_events", "severity", "accepted_values", q.accepted_values_violations(s.stg_events, "severity", sev)),
-        ("stg_incidents", "incident_id", "unique", q.unique_violations(s.stg_incidents, "incident_id")),
-        ("stg_incidents", "incident_id", "not_null", nn(s.stg_incidents, "incident_id")),
-        ("stg_incidents", "region_clean", "accepted_values",
-         q.accepted_values_violations(s.stg_incidents, "region_clean", ["Bangalore", "Singapore", "Tokyo"])),
-        ("stg_incident_metrics", "server_id", "not_null", nn(s.counters, "server_id")),
-        ("dim_regions", "region_id", "unique", q.unique_violations(s.regions, "region_id")),
-        ("dim_servers", "server_id", "unique", q.unique_violations(s.servers, "server_id")),
-        ("dim_servers", "server_id", "not_null", nn(s.servers, "server_id")),
-        ("fct_incidents", "incident_id", "not_null", nn(s.fact, "incident_id")),
-        ("fct_incidents", "severity", "accepted_values", q.accepted_values_violations(s.fact, "severity", sev)),
-        ("fct_incidents", "region_key", "relationships",
-         q.relationship_violations(s.fact, "region_key", s.regions, "region_id")),
-        ("fct_incidents", "server_id", "relationships",
-         q.relationship_violations(s.fact, "server_id", s.servers, "server_id")),
-        ("fct_metrics", "server_id", "relationships",
-         q.relationship_violations(s.hourly, "server_id", s.servers, "server_id")),
-    ]
-    return q.column_tests(tests)
+    tables = {"incidents": s.raw, "invalid_incidents": read_table(spark, data_dir, "rejected_incidents"), "stg_events": s.stg_events,
+              "stg_incidents": s.stg_incidents, "stg_incident_metrics": s.counters, "fct_incidents": s.fact, "fct_metrics": s.hourly,
+              "dim_regions": s.regions, "dim_servers": s.servers}
+    return q.run_column_tests(tables, PROMISED)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +137,15 @@ def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.date_gaps(Star.load(spark, data_dir).raw, F.to_date("timestamp"))
 
 
-def issue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_breakdown(spark: SparkSession, data_dir: str, as_of: dt.datetime = ISSUES_AS_OF) -> DataFrame:
     return q.issue_breakdown(read_table(spark, data_dir, "landed_incidents"),
-                             read_table(spark, data_dir, "rejected_incidents"), ISSUES_AS_OF)
+                             read_table(spark, data_dir, "rejected_incidents"), as_of)
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: str, as_of: dt.datetime = ISSUES_AS_OF) -> DataFrame:
     return q.table_profile(read_table(spark, data_dir, "landed_incidents"),
                            read_table(spark, data_dir, "rejected_incidents"),
-                           read_table(spark, data_dir, "load_runs"), ISSUES_AS_OF)
+                           read_table(spark, data_dir, "load_runs"), as_of)
 
 
 def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,21 +32,22 @@ def hourly_resource_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.hourly_averages(Star.load(spark, data_dir).hourly, ["server_id"])
 
 
-def period_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_rolling_counts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per region: latest day, week, month, rolling 7/30 days, today and last 24 hours."""
-    return m.period_counts(Star.load(spark, data_dir).enriched, REGION, AS_OF)
+    return m.period_counts(Star.load(spark, data_dir).enriched, REGION, as_of)
 
 
-def incident_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_growth(spark: SparkSession, data_dir: str, start: dt.date = GROWTH_START,
+                    end: dt.date = GROWTH_END) -> DataFrame:
     """Per date of the month: growth against the same date thirty days earlier."""
-    return m.incident_growth(Star.load(spark, data_dir).enriched, GROWTH_START, GROWTH_END)
+    return m.incident_growth(Star.load(spark, data_dir).enriched, start, end)
 
 
-def mttr_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def mttr_availability(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per region: MTTR and availability over the rolling 30 days and over 720 h per server."""
     star = Star.load(spark, data_dir)
     rel = m.mttr(star.enriched, REGION, star.summary)
-    per = m.period_counts(star.summary, REGION, AS_OF).select(*REGION, "rolling_30_days")
+    per = m.period_counts(star.summary, REGION, as_of).select(*REGION, "rolling_30_days")
     servers = star.summary.groupBy(*REGION).agg(F.count_distinct("server_id").alias("_servers"))
     out = m.join_on(m.join_on(rel, per, REGION, "left"), servers, REGION, "left")
     t30 = F.col("rolling_30_days") * 24

@@ -33,17 +33,20 @@ DEFAULT_ADHOC_SQL = (
 )
 
 
-def query_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.query_incidents(Star.load(spark, data_dir).enriched, TOOL_REGION, TOOL_EVENT_TYPE,
-                                   TOOL_DATE_RANGE, AS_OF)
+def query_incidents(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, region: str = TOOL_REGION,
+                    event_type: str = TOOL_EVENT_TYPE, date_range: str = TOOL_DATE_RANGE) -> DataFrame:
+    return lookups.query_incidents(Star.load(spark, data_dir).enriched, region, event_type,
+                                   date_range, as_of)
 
 
-def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.incident_history(Star.load(spark, data_dir).raw, HISTORY_SERVER, HISTORY_DAYS, AS_OF)
+def incident_history(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                     server_id: str = HISTORY_SERVER, days: int = HISTORY_DAYS) -> DataFrame:
+    return lookups.incident_history(Star.load(spark, data_dir).raw, server_id, days, as_of)
 
 
-def latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.latest_incidents(Star.load(spark, data_dir).raw, TOOL_REGION, TOOL_EVENT_TYPE, k=100)
+def latest_incidents(spark: SparkSession, data_dir: str, region: str = TOOL_REGION,
+                     event_type: str = TOOL_EVENT_TYPE) -> DataFrame:
+    return lookups.latest_incidents(Star.load(spark, data_dir).raw, region, event_type, k=100)
 
 
 def star_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -59,19 +62,19 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL)
     return lookups.adhoc_sql(spark, sql, star_views(spark, data_dir))
 
 
-def manager_region_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_region_filter(spark: SparkSession, data_dir: str, principal: str = PRINCIPAL) -> DataFrame:
     return lookups.filter_by_principal(Star.load(spark, data_dir).enriched,
-                                       read_table(spark, data_dir, "region_managers"), PRINCIPAL)
+                                       read_table(spark, data_dir, "region_managers"), principal)
 
 
 def local_time_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.local_time(Star.load(spark, data_dir).raw)
 
 
-def export_daily_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def export_daily_json(spark: SparkSession, data_dir: str, out: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Write the daily rollup as JSON Lines files to the new folder ``out`` and return the lines."""
     out = out or f"{work_dir(spark, 'daily-json')}/rows"
-    lookups.write_json_rows(models.incidents_daily_agg(Star.load(spark, data_dir).stg_incidents, ntz(AS_OF)), out)
+    lookups.write_json_rows(models.incidents_daily_agg(Star.load(spark, data_dir).stg_incidents, ntz(as_of)), out)
     return spark.read.text(out).withColumnRenamed("value", "json")
 
 
@@ -82,16 +85,17 @@ def retention_window(spark: SparkSession, data_dir: str, as_of: dt.datetime = RE
     return kept.select("incident_id", "timestamp", "ingested_at")
 
 
-def lookback_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_refresh(spark: SparkSession, data_dir: str, loaded_until: dt.datetime = LOAD_CUT,
+                     days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per date after a four-day lookback reload: rows and rows loaded after the cut."""
     enriched = Star.load(spark, data_dir).enriched
     fact = f"{work_dir(spark, 'lookback')}/fact"
-    loaded = enriched.where((F.col("ingested_at") < ntz(LOAD_CUT)) & F.col("event_date").isNotNull())
+    loaded = enriched.where((F.col("ingested_at") < ntz(loaded_until)) & F.col("event_date").isNotNull())
     inc.write_refreshed_partitions(loaded.repartitionByRange("event_date", "timestamp"), fact)
-    refreshed = inc.lookback_refresh(enriched.repartitionByRange("event_date", "timestamp"), fact, LOOKBACK_DAYS)
+    refreshed = inc.lookback_refresh(enriched.repartitionByRange("event_date", "timestamp"), fact, days)
     return refreshed.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("ingested_at") >= ntz(LOAD_CUT)).alias("late_rows"))
+        F.count_if(F.col("ingested_at") >= ntz(loaded_until)).alias("late_rows"))
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, first_until: dt.datetime = LOAD_CUT) -> DataFrame:
