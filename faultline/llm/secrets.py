@@ -31,23 +31,18 @@ BASE = ("assign", "access", "hex")
 MIN_ASSIGNED = 12
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """The matches of a kind with their places, from the matches and what lies between them."""
+def _matches(text: Column, kind: str) -> Column:
+    """The matches of a kind in order, each with its length and the length of what lies between it and the one before."""
     pattern = F.lit(PATTERNS[kind])
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    lengths = F.transform(F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), matches.alias("match")),
-                          lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.coalesce(F.length(x["match"]), F.lit(0)).alias("match"), x["match"].alias("text")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:int,text:string>>").alias("spans"))
-
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        span = F.struct(begin.alias("start"), (begin + x["match"]).alias("end"), F.lit(list(PATTERNS).index(kind)).alias("kind"), x["text"].alias("text"))
-        return F.struct((begin + x["match"]).alias("at"), F.when(x["text"].isNotNull(), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
-
-    found = F.when(F.regexp_like(text, pattern), F.aggregate(lengths, start, step, lambda acc: acc["spans"]))
-    if kind == "assign":
-        found = F.filter(found, lambda s: F.length(F.regexp_extract(s["text"], PATTERNS[kind], 2)) >= MIN_ASSIGNED)
-    return F.coalesce(found, start["spans"])
+    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
+    # After the last match, only a gap is left.
+    pairs = F.filter(pairs, lambda x: x["match"].isNotNull())
+    long_enough = (lambda m: F.length(F.regexp_extract(m, PATTERNS[kind], 2)) >= MIN_ASSIGNED) if kind == "assign" else lambda m: F.lit(True)
+    found = F.transform(pairs, lambda x, i: F.struct(
+        F.lit(list(PATTERNS).index(kind)).alias("kind"), i.alias("nth"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"),
+        long_enough(x["match"]).alias("valid")))
+    none = F.array().cast("array<struct<kind:int,nth:int,gap:int,length:int,valid:boolean>>")
+    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = 400) -> DataFrame:
@@ -56,12 +51,14 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
     ``kind`` is the place of the kind in ``PATTERNS``.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    base = rows.select("row", "doc_id", "text", F.concat(*[_spans(F.col("text"), kind) for kind in BASE]).alias("spans"))
-    access = list(PATTERNS).index("access")
-    weak = F.concat(_spans(F.col("text"), "secret"), _spans(F.col("text"), "endpoint"))
+    base, weak = (F.concat(*[_matches(F.col("text"), kind) for kind in kinds]) for kinds in (BASE, ("secret", "endpoint")))
     # Only documents with an access identifier can complete a weak part.
-    parts = base.withColumn("spans", F.when(F.exists("spans", lambda s: s["kind"] == access), F.concat("spans", weak)).otherwise(F.col("spans")))
-    parts = parts.select("row", "doc_id", F.explode_outer("spans").alias("span")).select("row", "doc_id", "span.start", "span.end", "span.kind")
+    matches = F.when(F.regexp_like("text", F.lit(PATTERNS["access"])), F.concat(base, weak)).otherwise(base)
+    parts = rows.select("row", "doc_id", F.explode_outer(matches).alias("match")).select("row", "doc_id", "match.*").repartition("row")
+    # A running sum gives the places, so the work grows with the number of matches.
+    so_far = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = parts.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+    parts = parts.withColumn("start", F.col("end") - F.col("length"))
     in_order = Window.partitionBy("row").orderBy("start", "kind")
     is_part = F.col("kind").isin(*[list(PATTERNS).index(kind) for kind in ("access", "secret", "endpoint")])
     before = F.max(F.when(is_part, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -71,7 +68,7 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
     # A secret is in its own scope, so both kinds ask for the same.
     kinds = [F.max(F.when(is_part, F.col("kind") == list(PATTERNS).index(kind))).over(near) for kind in ("access", "secret")]
     linked = parts.withColumn("linked", kinds[0] & kinds[1])
-    kept = F.when((F.col("kind") < len(BASE)) | F.col("linked"), F.struct("start", "kind", "end"))
+    kept = F.when(F.col("valid") & ((F.col("kind") < len(BASE)) | F.col("linked")), F.struct("start", "kind", "end"))
     found = linked.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(kept)).alias("spans"))
     return found.select("doc_id", "spans")
 

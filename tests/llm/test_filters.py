@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -156,6 +157,20 @@ def expected_spans(text):
     return ",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in sorted(spans))
 
 
+def test_secret_scans_grow_with_the_number_of_matches(spark):
+    """Made-up hexadecimal runs: a text of a megabyte with tens of thousands of them."""
+    def seconds(count):
+        text = " ".join("%020x" % i for i in range(count))
+        began = time.monotonic()
+        row = scan_secrets(documents(spark, [(1, text)])).first()
+        took = time.monotonic() - began
+        assert [(s.start, s.end) for s in row.spans] == [(21 * i, 21 * i + 20) for i in range(count)]
+        return took
+
+    seconds(10)
+    assert seconds(48_000) < 4 * max(1, seconds(24_000))
+
+
 def test_secrets(spark):
     rows = [*enumerate(CREDENTIALS), (0, CREDENTIALS[0]), (None, CREDENTIALS[3])]
     found = scan_secrets(documents(spark, rows))
