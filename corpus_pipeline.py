@@ -26,8 +26,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that ten or more of them share; ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(docs, min_docs=10, into="__lines").drop("__lines")
+    """Documents without lines that ten or more of them share; ``n_chars`` follows the text.
+
+    A document that has lost all its lines, or all but blank ones, goes.
+    """
+    kept = drop_repeated_lines(docs, min_docs=10, into="__lines")
+    kept = kept.where((F.col("__lines.n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("__lines")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
