@@ -10,7 +10,10 @@ a separator between rows: an empty skippable frame, which every Zstandard
 reader passes over.
 
 The reader walks the frames of a file, decodes each with the file's
-dictionary and checks version line, named fields and lengths. A null
+dictionary and checks version line, named fields and lengths. It also takes
+archives of other writers: versions 1.0 and 1.1, compressed dictionaries, frames
+that do not state their size, digests in base 32, and records that hold no HTTP
+message, whose whole block is the payload. A null
 payload is empty and a null URL is left out of the record; repeated rows
 are written and read as often as they occur. A damaged record raises an
 error that names it.
@@ -18,6 +21,7 @@ error that names it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
@@ -129,37 +133,57 @@ def read_records(data: bytes) -> Iterator[bytes]:
         magic, size = struct.unpack_from("<II", data, at)
         if magic == FRAME:
             end = frame_end(view, at)
-            yield decompressor.decompress(view[at:end])
+            yield decompressor.decompressobj().decompress(view[at:end])
             at = end
         elif magic & 0xFFFFFFF0 == SKIPPABLE:
             if at == 0 and magic == DICTIONARY_FRAME and size:
-                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8:8 + size]))
+                dictionary = data[8:8 + size]
+                if struct.unpack_from("<I", dictionary)[0] == FRAME:
+                    dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
             at += 8 + size
         else:
             raise ValueError(f"no Zstandard frame at byte {at}")
 
 
 def _fields(head: bytes) -> tuple[str, dict[str, str]]:
-    first, *lines = head.decode().split("\r\n")
-    return first, {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
+    first, *lines = head.decode(errors="replace").split("\r\n")
+    return first, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+
+
+def _sha1_digest(labelled: str | None) -> str | None:
+    """The hexadecimal form of ``sha1:`` and a digest in base 16 or 32; null for other algorithms."""
+    algorithm, _, value = (labelled or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
 
 
 def parse_record(record: bytes) -> dict:
-    """A record's fields, checked: version, required fields, lengths and, for a response, the digest."""
+    """A record's fields, checked: version, required fields, lengths and the payload's digest if it has one.
+
+    A payload that was sent in chunks is returned as sent, and not checked.
+    """
     head, _, rest = record.partition(CRLF + CRLF)
     version, fields = _fields(head)
     name = fields.get("warc-record-id", "?")
-    if version != "WARC/1.1" or not {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys():
+    if version not in ("WARC/1.0", "WARC/1.1") or not {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys():
         raise ValueError(f"record {name}: bad version or missing field")
     if len(rest) != int(fields["content-length"]) + 4 or not rest.endswith(CRLF + CRLF):
         raise ValueError(f"record {name}: wrong length")
-    http, _, payload = rest[:-4].partition(CRLF + CRLF)
-    length = int(_fields(http)[1]["content-length"])
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    if fields["warc-type"] == "response" and (len(payload) != length or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"record {name}: payload does not match its length and digest")
-    page = lambda field: (fields.get(field) or "").removeprefix("<urn:page:").removesuffix(">") or None
-    return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
+    http, payload, kind = {}, rest[:-4], fields["warc-type"]
+    if fields.get("content-type", "").startswith("application/http"):
+        message, _, payload = payload.partition(CRLF + CRLF)
+        http = _fields(message)[1]
+    length = int(http.get("content-length", len(payload)))
+    digest = _sha1_digest(fields.get("warc-payload-digest"))
+    if kind != "revisit":
+        found = hashlib.sha1(payload).hexdigest()
+        if "transfer-encoding" not in http and (len(payload) != length or digest not in (None, found)):
+            raise ValueError(f"record {name}: payload does not match its length and digest")
+        digest = digest or found
+    page = lambda field: (fields.get(field) or "").removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None
+    return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind,
             "payload_bytes": length, "payload_digest": digest, "refers_to": page("warc-refers-to"), "payload": payload}
 
 
