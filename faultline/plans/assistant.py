@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.time import ntz
-from faultline.operators import models
+from faultline.operators import grounding, models, question_scope
 from faultline.operators import retrieval as rag
 from faultline.plans.star import Star
 from faultline.session import work_dir
@@ -118,7 +118,19 @@ def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(f"{folder}/snapshot={numbers[-1]}") if numbers else None
 
 
+def infer_question_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event type that each question is about, for narrowing the search where none was given."""
+    return question_scope.infer_scope(read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "index_snapshot"))
+
+
+def audit_answer_grounding(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """The servers that answers name, and whether incidents of the ``days`` before the question back them."""
+    return grounding.audit_servers(read_table(spark, data_dir, "model_replies"), read_table(spark, data_dir, "questions"),
+                                   read_table(spark, data_dir, "landed_incidents"), days)
+
+
 __all__ = [
+    "infer_question_scope", "audit_answer_grounding",
     "incident_summaries", "refresh_retrieval_index", "embed_incident_texts", "vector_topk", "keyword_topk",
     "retrieve_similar", "incident_digest", "build_prompt_context", "answer_incident_questions", "runbook_lookup",
     "audit_retrieval_index",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from faultline.functions.time import ntz
 from faultline.operators import forecast, models, patterns, views
 from faultline.operators import incremental as inc
 from faultline.operators.layout import describe_files, write_clustered
+from faultline.operators.outages import assign_outages, summarize_outages
+from faultline.operators.publication import Publication, fact_checks
 from faultline.plans.star import Star, refresh_star_schema_tables
 from faultline.session import work_dir
 from faultline.sources.tables import RAW_COLUMNS
@@ -181,7 +183,30 @@ def cluster_incident_fact(spark: SparkSession, data_dir: str, out: str | None =
     return describe_files(spark.read.parquet(out), ["timestamp", "server_id", "severity", "event_type"])
 
 
+def outage_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the critical incidents with their ``outage_id`` in the new folder ``out``; returns one row per outage."""
+    out = out or f"{work_dir(spark, 'outages')}/incidents"
+    assigned = assign_outages(Star.load(spark, data_dir).stg_incidents)
+    assigned.write.parquet(out)
+    return summarize_outages(spark.read.schema(assigned.schema).parquet(out))
+
+
+def publish_checked_fact(spark: SparkSession, data_dir: str, folder: str | None = None, max_failed: float = 0.05,
+                         further: Mapping[str, str] | None = None) -> DataFrame:
+    """Publish the fact rows that pass every check in ``folder`` and return those in quarantine, with the checks that they fail.
+
+    ``further`` names more checks, each with the SQL condition of a row that fails
+    it. ``Publication(folder).read(spark)`` is the published table.
+    """
+    publication = Publication(folder or work_dir(spark, "published"))
+    checks = fact_checks() | {name: F.expr(condition) for name, condition in (further or {}).items()}
+    quarantine = publication.publish(Star.load(spark, data_dir).fact, checks, max_failed)
+    return quarantine.select("incident_id", "timestamp", "server_id", "region", "severity", "cpu_percent", "ingested_at", "failed_checks")
+
+
 __all__ = [
+    "outage_groups",
+    "publish_checked_fact",
     "refresh_star_schema",
     "dedup_incidents",
     "server_hour_counters",

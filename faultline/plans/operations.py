@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.operators import event_schema, workload
 from faultline.operators import monitoring as mon
 from faultline.operators import quality as q
 from faultline.plans.star import Star
@@ -18,6 +19,7 @@ AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
 PROBE_AS_OF = dt.datetime(2026, 6, 30, 12, 0, 0)
 FRESHNESS_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 ISSUES_AS_OF = dt.datetime(2026, 7, 3, 23, 59, 59)
+RECENT_FROM = dt.datetime(2026, 6, 24)
 CONSUMER_GROUP = "incident-consumer"
 TOPIC = "raw_incidents"
 
@@ -162,7 +164,23 @@ def severity_classification_check(spark: SparkSession, data_dir: str) -> DataFra
     return q.severity_disagreements(read_table(spark, data_dir, "landed_incidents"))
 
 
+def query_pattern_costs(spark: SparkSession, data_dir: str, recent_from: dt.datetime = RECENT_FROM) -> DataFrame:
+    """What queries cost in all, grouped by statements that differ only in their values."""
+    return workload.pattern_costs(read_table(spark, data_dir, "query_history"), recent_from)
+
+
+def warehouse_concurrency(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
+    """How many queries each warehouse served at once, by hour."""
+    return workload.concurrency(read_table(spark, data_dir, "query_history"), limit)
+
+
+def track_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the topic's events by day, and which of them are new or gone."""
+    return event_schema.schema_changes(read_table(spark, data_dir, "incident_messages"))
+
+
 __all__ = [
+    "query_pattern_costs", "warehouse_concurrency", "track_event_schema",
     "ingest_latency_percentiles", "attribute_warehouse_costs", "severity_classification_check",
     "consumer_lag", "ingest_window_stats", "ingest_health_probe", "load_stats", "slowest_queries",
     "query_time_breakdown", "slow_query_log", "daily_credit_quota", "source_freshness", "run_quality_suite",

@@ -23,6 +23,8 @@ def _prelude() -> str:
 def load(name: str) -> str:
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
     prelude = _prelude()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {prelude},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {prelude},\n{body[4:].lstrip()}"
     return f"WITH {prelude}\n{body}"

@@ -15,7 +15,7 @@ from faultline.operators.incremental import append_missing
 from faultline.session import work_dir
 from faultline.sources.tables import RAW_SCHEMA, stream_path, table_path
 from faultline.streaming import continuous as cont
-from faultline.streaming import hours, ingest, registry
+from faultline.streaming import alerts, hours, ingest, registry
 from faultline.streaming.sinks import read_latest
 
 
@@ -98,7 +98,15 @@ def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("window_start", "window_end", "row_count", "avg_latency_seconds")
 
 
+def stream_incident_alerts(spark: SparkSession, data_dir: str, rule: alerts.AlertRule = alerts.AlertRule()) -> DataFrame:
+    """The alerts once the stream has drained, with those that the latest incidents call for."""
+    root = work_dir(spark, "stream-alerts")
+    alerts.start_alerts(cont.landed_stream(spark, stream_path(data_dir, "landed_incidents")), root, rule).awaitTermination()
+    return alerts.read_alerts(spark, root, rule, with_open=True)
+
+
 __all__ = [
+    "stream_incident_alerts",
     "ingest_incident_stream", "route_dead_letters", "ingest_run_totals", "replay_dead_letters",
     "stream_dedup_events", "stream_enrich_incidents", "stream_hourly_metrics", "stream_server_registry",
     "stream_throughput",
