@@ -11,8 +11,9 @@ fewer words is one window. Windows are found with a prefix-filtered join:
    Drop places that reach past either end of the document and compare the
    others word by word.
 
-Items are held in blocks of bounded size, each sent to all tasks; documents
-pass through once per block and are never shuffled.
+Items are held in blocks of bounded size, each sent to all tasks. With one
+block, documents pass through once and are not shuffled. With more, what each
+block finds is stored by the text's hash and joined with the documents at the end.
 
 Words are runs of letters, digits and non-ASCII characters, in lower case
 for A-Z. Null texts, and items without words, have no words and match
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.text import as_bytes
+from faultline.session import stash
 
 #: Maps each byte of a word to its lower case and all others to a blank.
 WORD_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 SHINGLE = 3
 #: Word numbers stay below 2**21, so that three of them fit into one integer.
 MAX_BLOCK_BYTES = 8_000_000
+#: The words that ``words_of`` finds, for Spark.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -143,25 +148,30 @@ def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     items = items.distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + total // block_bytes
-    parts = [f"__{into}_{i}" for i in range(n_blocks)]
-    for i, part in enumerate(parts):
+    found = []
+    for i in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == i).collect()
         block = ItemBlock([(r.id, r.text.encode()) for r in rows], window)
         block.index(_shingle_counts(docs, text, block) if block.windows else {})
-        docs = docs.withColumn(part, _finder(block)(F.col(text)))
-        if n_blocks > 1:  # so that a task holds one block at a time
-            docs = docs.checkpoint()
-    merged = F.aggregate(
-        F.array_sort(F.flatten(F.array(*[F.col(f"{p}.runs") for p in parts]))),
-        F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
+        if n_blocks == 1:
+            docs = docs.withColumn("__found", _finder(block)(F.col(text)))
+        else:
+            hits = docs.select(F.col(text).alias("text")).withColumn("found", _finder(block)(F.col("text"))).where(F.size("found.runs") > 0)
+            found.append(stash(hits.select(F.md5("text").alias("__key"), "found.runs", "found.items").dropDuplicates(["__key"]), "overlaps"))
+    if found:
+        merged = reduce(DataFrame.union, found).groupBy("__key").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("runs", "items")])
+        docs = docs.withColumn("__key", F.md5(text)).join(merged.select("__key", F.struct("runs", "items").alias("__found")), "__key", "left").drop("__key")
+        docs = docs.withColumn("__found", F.struct(
+            F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long").alias("n_words"),
+            *[F.coalesce(f"__found.{c}", F.array()).alias(c) for c in ("runs", "items")]))
+    runs = F.array_sort("__found.runs")
+    n_hit = F.aggregate(
+        runs, F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
         lambda acc, run: F.struct(F.greatest(acc.end, run.end).alias("end"),
                                   (acc.n + F.greatest(F.lit(0), run.end - F.greatest(acc.end, run.start))).alias("n")),
         lambda acc: acc.n)
     return docs.withColumn(into, F.struct(
-        F.col(f"{parts[0]}.n_words").alias("n_words"), merged.alias("n_hit"),
-        F.array_sort(F.flatten(F.array(*[F.col(f"{p}.runs") for p in parts]))).alias("runs"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"{p}.items") for p in parts])))).alias("items"),
-    )).drop(*parts)
+        "__found.n_words", n_hit.alias("n_hit"), runs.alias("runs"), F.array_sort(F.array_distinct("__found.items")).alias("items"))).drop("__found")
 
 
 def _finder(block: ItemBlock):
