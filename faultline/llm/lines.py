@@ -2,9 +2,9 @@
 
 Two Bloom filters hold the hashes of lines seen at least once and at least
 twice. Only lines that the merged second filter suspects are shuffled, to count
-their documents exactly and to find their first occurrence. A filter has a
-fixed size: if the corpus outgrows it, more lines are suspected and
-shuffled, and the result stays the same.
+their documents exactly and to find their first occurrence. The filters are
+sized by the number of lines, up to 64 MB: if the corpus outgrows that, more
+lines are suspected and shuffled, and the result stays the same.
 
 A line's key is the line without ASCII white space at both ends, in lower
 case for A-Z. Blank lines are never dropped. A null text is one blank line
@@ -26,8 +26,15 @@ from faultline.llm.seen_twice import held, places, seen_twice
 from faultline.llm.text import TEXT_HASH, as_bytes, join_back, text_hash
 from faultline.session import stash
 
-#: 8 MB, enough for some ten million different lines.
-FILTER_BITS = 1 << 26
+#: A filter takes 8 bits for each line, from 8 MB to 64 MB.
+MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 26, 1 << 29
+
+
+def filter_size(docs: DataFrame, text: str) -> int:
+    """The bits of a filter for the lines of ``docs``, a power of two."""
+    breaks = F.length(text) - F.length(F.translate(text, "\n", ""))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    return min(MAX_FILTER_BITS, max(MIN_FILTER_BITS, 1 << (8 * lines).bit_length()))
 
 
 def line_keys(text: bytes) -> dict[bytes, list[int]]:
@@ -81,15 +88,16 @@ def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_docs: int = 10, keep_first: bool = False,
-                        into: str = "lines", filter_bits: int = FILTER_BITS) -> DataFrame:
+                        into: str = "lines", filter_bits: int | None = None) -> DataFrame:
     """``docs`` without the lines whose key is in ``min_docs`` (two or more) documents.
 
     ``text`` holds the kept lines. The struct column ``into`` (replaced if it
     exists) holds ``n_lines``, the lines before dropping, and ``n_dropped``.
-    With ``keep_first``, a key's first line in the document with the smallest id stays.
+    ``filter_bits`` overrides the size of the filters. With ``keep_first``, a key's first line in the document with the smallest id stays.
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2: the filters find lines seen twice")
+    filter_bits = filter_bits or filter_size(docs, text)
     twice = seen_twice(docs.select(text), _keys_of, filter_bits)
     suspects = stash(suspected_lines(docs, doc_id, text, twice, filter_bits), "lines")
     repeated = suspects.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", TEXT_HASH)).alias("first")).where(F.col("n") >= min_docs)
