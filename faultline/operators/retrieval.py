@@ -15,6 +15,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,19 +93,28 @@ def index_records(summaries: DataFrame) -> DataFrame:
                             F.map_from_entries(entries).alias("fields"))
 
 
+def _unit_counts(dim: int):
+    """Arrow function: how often each of ``dim`` buckets occurs in a list, scaled to length 1; NULL without any."""
+    def vectors(buckets: pa.Array) -> pa.Array:
+        n = len(buckets)
+        sizes = pc.fill_null(pc.list_value_length(buckets), 0).to_numpy(zero_copy_only=False)
+        cells = np.repeat(np.arange(n), sizes) * dim + buckets.flatten().to_numpy(zero_copy_only=False)
+        counts = np.bincount(cells, minlength=n * dim).reshape(n, dim).astype(np.float64)
+        norms = np.sqrt((counts * counts).sum(axis=1))
+        units = (counts / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32)
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * dim, pa.int32()), pa.array(units.ravel()), mask=pa.array(norms == 0))
+    return F.arrow_udf(vectors, "array<float>")
+
+
 def embed(df: DataFrame, text_col: str = "text", dim: int = EMBED_DIM) -> DataFrame:
     """Add ``vector``: normalized hashed term counts of the text (lexical, not semantic).
 
-    Runs as array expressions on the JVM; a deployment with an embedding
-    model swaps this for a pandas UDF calling it.
+    Terms are hashed on the JVM and counted for a whole batch of texts at
+    once; a deployment with an embedding model calls it there instead.
     """
     tokens = F.filter(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}_]+"), lambda t: t != "")
     buckets = F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(dim)).cast("int"))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("float"))
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
-    vec = F.when(norm > 0, F.transform(counts, lambda x: (x / norm).cast("float")))
-    return df.withColumn("vector", vec)
+    return df.withColumn("vector", _unit_counts(dim)(buckets))
 
 
 def upsert_records(index: DataFrame, new: DataFrame) -> DataFrame:
