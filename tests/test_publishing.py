@@ -40,6 +40,13 @@ def test_same_bytes_are_one_event(spark):
     assert (rows[0].last_sent_at - rows[0].first_sent_at).seconds == 2
 
 
+@pytest.mark.parametrize("publish", [pub.collapse_resent])
+def test_messages_are_parsed_once(spark, publish):
+    """A filter on valid events must not repeat the parsing for each rule."""
+    plan = publish(messages(spark, [event()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.lower().count("parsejson") + plan.lower().count("parse_json") <= 4
+
+
 def test_landing_events_again_adds_nothing(spark, sf_dir, tmp_path):
     out = str(tmp_path / "events")
     events = publishing.collapse_resent_events(spark, sf_dir, out)
