@@ -40,7 +40,7 @@ def test_same_bytes_are_one_event(spark):
     assert (rows[0].last_sent_at - rows[0].first_sent_at).seconds == 2
 
 
-@pytest.mark.parametrize("publish", [pub.collapse_resent])
+@pytest.mark.parametrize("publish", [pub.collapse_resent, lambda m: pub.mask_events(m, b"one")])
 def test_messages_are_parsed_once(spark, publish):
     """A filter on valid events must not repeat the parsing for each rule."""
     plan = publish(messages(spark, [event()]))._jdf.queryExecution().optimizedPlan().toString()
