@@ -27,10 +27,13 @@ from faultline.sources.tables import RAW_COLUMNS
 
 FACT_FIELD_COLUMNS = RAW_COLUMNS + ["region_key", "event_date"] + COUNTER_COLUMNS
 EMBED_DIM = 32
-QUESTION_BLOCK = 2048
+#: Each record is sent to every block of questions, so these are large.
+QUESTION_BLOCK = 16_384
 RECORD_BLOCK = 50_000
-#: Questions scored at a time inside a block pair; bounds the score matrix to some 25 MB.
+#: Questions scored at a time inside a block pair; bounds the score matrix to some 13 MB.
 QUESTION_SLICE = 64
+#: Records that are ruled out together by the best score among them.
+RECORD_GROUP = 32
 
 # What to do first about any kind of incident.
 STANDARD_ACTIONS = [
@@ -144,6 +147,40 @@ VECTOR_CANDIDATE = T.StructType([T.StructField("question_id", T.LongType()), T.S
                                  T.StructField("score", T.DoubleType())])
 
 
+def _nearest(k: int):
+    """A function that finds, for each row of one matrix, the ``k`` nearest rows of another.
+
+    It returns the places of both and their scores; among equal scores, the
+    first rows win. All pairs are scored in single precision. At least ``k``
+    records reach the k-th best of the groups' peaks, so only groups that come
+    up to it, but for rounding, are scored exactly.
+    """
+    def nearest(questions: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n, dim = records.shape
+        groups = -(-n // RECORD_GROUP)
+        members = np.arange(groups * RECORD_GROUP).reshape(groups, RECORD_GROUP)
+        rough = np.zeros((members.size, dim), np.float32)
+        rough[:n] = records
+        rounding = 1e-6 + dim * 2.0 ** -21
+        found = []
+        for start in range(0, len(questions), QUESTION_SLICE):
+            part = questions[start:start + QUESTION_SLICE]
+            scores = rough @ part.T.astype(np.float32)
+            scores[n:] = -np.inf
+            peaks = np.ascontiguousarray(scores.reshape(groups, RECORD_GROUP, -1).max(axis=1).T)
+            floors = -np.partition(-peaks, k - 1, axis=1)[:, k - 1] - rounding if groups >= k else np.full(len(part), -np.inf)
+            for i, question in enumerate(part):
+                # Written so that scores that are not numbers stay in.
+                rows = members[~(peaks[i] < floors[i])].ravel()
+                rows = rows[rows < n]
+                exact = records[rows] @ question
+                best = np.lexsort((rows, -np.round(exact, 6)))[:k]
+                found.append((np.full(len(best), start + i), rows[best], exact[best]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    return nearest
+
+
 def vector_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
     """For each question with a vector, the k records of highest cosine similarity.
 
@@ -153,26 +190,23 @@ def vector_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame
     rs = index.where(F.col("vector").isNotNull()).select("record_id", F.col("vector").alias("rv"))
     q2, r2 = _block_pairs(qs, rs, "question_id", "record_id")
 
-    def score(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or rdf.empty:
-            return pd.DataFrame({"question_id": [], "record_id": [], "score": []})
-        qm = np.vstack(qdf["qv"].to_numpy()).astype(np.float64)
-        rm = np.vstack(rdf["rv"].to_numpy()).astype(np.float64)
-        qn = np.linalg.norm(qm, axis=1, keepdims=True)
-        rn = np.linalg.norm(rm, axis=1, keepdims=True)
-        qm, rm = qm / np.where(qn == 0, 1, qn), rm / np.where(rn == 0, 1, rn)
-        rids = rdf["record_id"].to_numpy().astype(str)
-        rank_of_id = np.argsort(np.argsort(rids, kind="stable"), kind="stable")
-        rows = []
-        qids = qdf["question_id"].to_numpy()
-        for start in range(0, len(qids), QUESTION_SLICE):
-            part = slice(start, start + QUESTION_SLICE)
-            for qid, sims in zip(qids[part], qm[part] @ rm.T):
-                order = np.lexsort((rank_of_id, -np.round(sims, 6)))[:k]
-                rows.extend((int(qid), rids[j], float(sims[j])) for j in order)
-        return pd.DataFrame(rows, columns=["question_id", "record_id", "score"])
-
-    cands = q2.groupBy("_qb", "_rb").cogroup(r2.groupBy("_qb", "_rb")).applyInPandas(score, VECTOR_CANDIDATE)
+    nearest = _nearest(k)
+
+    def unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
+        """A matrix with a row of length 1 per vector; zero vectors stay."""
+        rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+        norms = np.linalg.norm(rows, axis=1, keepdims=True)
+        return rows / np.where(norms == 0, 1, norms)
+
+    def score(q: pa.Table, r: pa.Table) -> pa.Table:
+        names = VECTOR_CANDIDATE.names
+        if not (len(q) and len(r)):
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.string(), pa.float64())], names)
+        r = r.sort_by("record_id")
+        asked, near, scores = nearest(unit_rows(q["qv"]), unit_rows(r["rv"]))
+        return pa.table([q["question_id"].take(pa.array(asked)), r["record_id"].take(pa.array(near)), pa.array(scores)], names)
+
+    cands = q2.groupBy("_qb", "_rb").cogroup(r2.groupBy("_qb", "_rb")).applyInArrow(score, VECTOR_CANDIDATE)
     w = Window.partitionBy("question_id").orderBy(F.round("score", 6).desc(), F.col("record_id"))
     top = cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     fields = index.select("record_id", F.col("fields")["event_type"].alias("event_type"),

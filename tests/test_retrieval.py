@@ -20,3 +20,20 @@ def test_texts_are_split_once_for_their_vector(spark):
     for row, found in zip(df.orderBy("n").collect(), terms, strict=True):
         counts = np.bincount([hashed[t] for t in found], minlength=32)
         assert row.vector is None if not found else np.allclose(row.vector, counts / np.linalg.norm(counts), atol=1e-7)
+
+
+def test_nearest_records_are_those_of_all_pairs():
+    rng = np.random.default_rng(7)
+    records = rng.normal(size=(1000, 32))
+    records[100:400] = records[50]
+    records[500:] = records[:500] + 1e-8
+    records[7] = np.nan
+    questions = np.vstack([rng.normal(size=(150, 32)), records[50:52], -records[50:51], np.zeros((1, 32))])
+    records, questions = (m / np.where((n := np.linalg.norm(m, axis=1, keepdims=True)) == 0, 1, n) for m in (records, questions))
+    for size, k in ((1000, 5), (33, 5), (3, 5), (1000, 40)):
+        asked, near, scores = rag._nearest(k)(questions, records[:size])
+        exact = np.round(questions @ records[:size].T, 6)
+        want = np.argsort(-exact, axis=1, kind="stable")[:, :k]
+        assert np.array_equal(asked, np.repeat(np.arange(len(questions)), want.shape[1]))
+        assert np.array_equal(near.reshape(want.shape), want)
+        assert np.allclose(scores, np.take_along_axis(exact, want, 1).ravel(), atol=1e-6, equal_nan=True)
