@@ -245,6 +245,8 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
         cols = ["question_id", "record_id", "score", "_file", "_row"]
         if qdf.empty or rdf.empty:
             return pd.DataFrame({c: [] for c in cols})
+        # In stored order, the first of equal records come first.
+        rdf = rdf.sort_values(["_file", "_row"], ignore_index=True)
         vocab: dict[str, int] = {}
         q_terms = []
         for terms in qdf["terms"]:
@@ -260,17 +262,22 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
                 for tid in {tid for _, tid in auto.iter(text)}:
                     holders[tid].append(r)
         found = [np.array(h, dtype=np.int64) for h in holders]
-        files, in_file = rdf["_file"].to_numpy(), rdf["_row"].to_numpy()
-        place = np.empty(len(rdf), dtype=np.int64)
-        place[np.lexsort((in_file, files.astype(str)))] = np.arange(len(rdf))
-        rids = rdf["record_id"].to_numpy()
+        # Terms of many records are faster to add up as masks.
+        masks = {tid: np.bincount(h, minlength=len(rdf)).astype(np.uint8) for tid, h in enumerate(found) if len(h) * 16 > len(rdf)}
+        rids, files, in_file = (rdf[c].to_numpy() for c in ("record_id", "_file", "_row"))
         rows = []
         for qid, ids in zip(qdf["question_id"].to_numpy(), q_terms):
-            sc = np.zeros(len(rdf), dtype=np.int64)
+            sc = np.zeros(len(rdf), dtype=np.int32)
             for tid in ids:
-                sc[found[tid]] += 1
-            order = np.lexsort((place, -sc))[:k]
-            rows.extend((int(qid), rids[j], int(sc[j]), files[j], int(in_file[j])) for j in order)
+                if tid in masks:
+                    sc += masks[tid]
+                else:
+                    sc[found[tid]] += 1
+            level, best = sc.max(), []
+            while len(best) < k and level >= 0:
+                best.extend(np.flatnonzero(sc == level)[:k - len(best)])
+                level -= 1
+            rows.extend((int(qid), rids[j], int(sc[j]), files[j], int(in_file[j])) for j in best)
         return pd.DataFrame(rows, columns=cols)
 
     cands = q2.groupBy("_qb", "_rb").cogroup(r2.groupBy("_qb", "_rb")).applyInPandas(score, KEYWORD_CANDIDATE)

@@ -37,3 +37,13 @@ def test_nearest_records_are_those_of_all_pairs():
         assert np.array_equal(asked, np.repeat(np.arange(len(questions)), want.shape[1]))
         assert np.array_equal(near.reshape(want.shape), want)
         assert np.allclose(scores, np.take_along_axis(exact, want, 1).ravel(), atol=1e-6, equal_nan=True)
+
+
+def test_frequent_and_rare_terms_count_alike(spark, tmp_path):
+    path = str(tmp_path / "index")
+    texts = [f"disk full{' replica' if i % 40 == 3 else ''}{' latency' if i % 2 else ''}" for i in range(100)]
+    spark.createDataFrame([(f"r{i:03d}", t) for i, t in enumerate(texts)], "record_id string, text string").coalesce(1).write.parquet(path)
+    questions = spark.createDataFrame([(1, "replica latency disk"), (2, "latency"), (3, "replica")], "question_id long, question string")
+    found = rag.keyword_topk(spark.read.parquet(path), questions, k=4).orderBy("question_id", "rank").collect()
+    assert [(r.record_id, r.score) for r in found] == [
+        ("r003", 3), ("r043", 3), ("r083", 3), ("r001", 2), ("r001", 1), ("r003", 1), ("r005", 1), ("r007", 1), ("r003", 1), ("r043", 1), ("r083", 1), ("r000", 0)]
