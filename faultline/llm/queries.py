@@ -73,7 +73,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document, by kind and place."""
     found = scan_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(PATTERNS) if name in BASE]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(PATTERNS) if name in BASE]
     base = F.filter("spans", lambda s: s["kind"] < len(BASE))
     return found.select("doc_id", *counts, F.sha2(describe_spans(base), 256).alias("base_sha256"), describe_spans(F.col("spans")).alias("spans"))
 

@@ -109,3 +109,15 @@ def test_archive_round_trip(spark, folder):
         html = ("long page " * 150 if i % 4 == 0 else "" if i == 5 else f"<p>{i}é").encode()
         revisit = i % 4 == 0 and i != 28
         assert got[i] == (len(html), hashlib.sha1(html).hexdigest(), "revisit" if revisit else "response", 28 if revisit else None)
+
+
+def test_secret_counts_are_of_each_kind(spark, tmp_path):
+    """All credentials here are made up for this test."""
+    access, digits, assigned = "AKIA" + "TESTONLY" * 2, "deadbeef" * 3, "token=abcdefghijklmn"
+    found = {
+        1: ("", (0, 0, 0), ""), 2: (access, (0, 1, 0), "access:0:20"), 3: (digits, (0, 0, 1), "hex:0:24"),
+        4: (f"{digits} {digits} {assigned} {access}", (1, 1, 2), "hex:0:24,hex:25:49,assign:50:70,access:71:91"),
+    }
+    documents(spark, [(i, text) for i, (text, _, _) in found.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = rows(queries.secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    assert got == {i: (*counts, sha256(spans)) for i, (_, counts, spans) in found.items()}
