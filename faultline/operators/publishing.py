@@ -43,14 +43,17 @@ def _token(key: str, secret: bytes):
 def mask_events(messages: DataFrame, secret: bytes) -> DataFrame:
     """Valid events without the ``MASKED_KEYS``, which tokens stand for.
 
-    Equal values of a key have equal tokens under the same secret.
+    Equal values of a key have equal tokens under the same secret. Messages are
+    small when compressed but slow to parse, so they are dealt to all cores
+    first, however few parts their files have.
     """
+    dealt = messages.repartition(2 * messages.sparkSession.sparkContext.defaultParallelism, "partition", "offset")
     fields = F.col("_v").cast("map<string,variant>")
-    valid = val.validate(messages).where("is_valid").select("partition", "offset", fields.alias("fields"))
+    valid = val.validate(dealt).where("is_valid").select("partition", "offset", fields.alias("fields"))
 
     def original(key: str) -> Column:
         value = F.to_json(F.map_filter("fields", lambda k, _: k == key))
-        return F.when(~value.isin("{}", f'{{"{key}":null}}'), value)
+        return F.when(F.map_contains_key("fields", key), F.nullif(value, F.lit(f'{{"{key}":null}}')))
 
     event = F.to_json(F.map_filter("fields", lambda k, _: ~k.isin(*MASKED_KEYS)))
     return valid.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),

@@ -66,6 +66,11 @@ def test_masked_events_keep_all_but_the_named_keys(spark):
     assert pub.mask_events(messages(spark, bodies[:1]), b"two").first().user_token != users[0]
 
 
+def test_messages_of_one_file_are_masked_on_all_cores(spark):
+    masked = pub.mask_events(messages(spark, [event(n=i) for i in range(200)]).coalesce(1), b"one")
+    assert masked.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_secret_is_not_in_the_plan(spark):
     plan = pub.mask_events(messages(spark, [event()]), b"made-up-secret")._jdf.queryExecution().toString()
     assert "made-up-secret" not in plan
