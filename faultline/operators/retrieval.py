@@ -267,13 +267,14 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
         rids, files, in_file = (rdf[c].to_numpy() for c in ("record_id", "_file", "_row"))
         rows = []
         for qid, ids in zip(qdf["question_id"].to_numpy(), q_terms):
-            sc = np.zeros(len(rdf), dtype=np.int32)
+            # Single bytes, where they hold the count, are several times faster to add up and compare.
+            sc = np.zeros(len(rdf), dtype=np.uint8 if len(ids) < 256 else np.int32)
             for tid in ids:
                 if tid in masks:
                     sc += masks[tid]
                 else:
                     sc[found[tid]] += 1
-            level, best = sc.max(), []
+            level, best = int(sc.max()), []
             while len(best) < k and level >= 0:
                 best.extend(np.flatnonzero(sc == level)[:k - len(best)])
                 level -= 1

@@ -47,3 +47,12 @@ def test_frequent_and_rare_terms_count_alike(spark, tmp_path):
     found = rag.keyword_topk(spark.read.parquet(path), questions, k=4).orderBy("question_id", "rank").collect()
     assert [(r.record_id, r.score) for r in found] == [
         ("r003", 3), ("r043", 3), ("r083", 3), ("r001", 2), ("r001", 1), ("r003", 1), ("r005", 1), ("r007", 1), ("r003", 1), ("r043", 1), ("r083", 1), ("r000", 0)]
+
+
+def test_questions_of_many_terms_are_counted_in_full(spark, tmp_path):
+    path, terms = str(tmp_path / "index"), [f"term{i:03d}" for i in range(300)]
+    texts = [("all", " ".join(terms)), ("most", " ".join(terms[:256])), ("few", " ".join(terms[:40]))]
+    spark.createDataFrame(texts, "record_id string, text string").coalesce(1).write.parquet(path)
+    questions = spark.createDataFrame([(1, " ".join(terms)), (2, " ".join(terms[:255]))], "question_id long, question string")
+    found = rag.keyword_topk(spark.read.parquet(path), questions, k=2).orderBy("question_id", "rank").collect()
+    assert [(r.record_id, r.score) for r in found] == [("all", 300), ("most", 256), ("all", 255), ("most", 255)]
