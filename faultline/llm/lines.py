@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.seen_twice import held, places, seen_twice
-from faultline.llm.text import TEXT_HASH, as_bytes, join_back, text_hash
+from faultline.llm.text import TEXT_HASH, TEXTS_AT_ONCE, as_bytes, join_back, text_hash
 from faultline.session import stash
 
 #: A filter takes 8 bits for each line, from 8 MB to 64 MB.
@@ -47,7 +47,8 @@ def line_keys(text: bytes) -> dict[bytes, list[int]]:
 
 
 def _keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    yield _short([key for text in as_bytes(batch.column(0)) for key in line_keys(text)])
+    for at in range(0, len(batch), TEXTS_AT_ONCE):
+        yield _short([key for text in as_bytes(batch.column(0).slice(at, TEXTS_AT_ONCE)) for key in line_keys(text)])
 
 
 def _short(keys: list[bytes]) -> np.ndarray:
@@ -76,6 +77,11 @@ def suspected_lines(docs: DataFrame, doc_id: str, text: str, twice: np.ndarray,
 
 
 def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    starts = range(0, max(1, len(texts)), TEXTS_AT_ONCE)
+    return pa.concat_arrays([_some_without_lines(texts.slice(at, TEXTS_AT_ONCE), dropped.slice(at, TEXTS_AT_ONCE)) for at in starts])
+
+
+def _some_without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     kept, total, gone = [], [], []
     for text, numbers in zip(texts.to_pylist(), dropped.to_pylist(), strict=True):
         lines = (text or "").split("\n")

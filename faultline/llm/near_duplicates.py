@@ -24,7 +24,7 @@ handled as one node, named by a 64-bit hash, and are linked.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -43,9 +43,9 @@ SKETCH_BITS = 1024
 SALTS, BLOCK_ROWS = 16, 2048
 
 
-def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[bytes], size: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
-    for _, part in chunks(texts):
+    for _, part in chunks(texts, 1 << 17):
         for words in word_hashes([text.lower() for text in part]):
             yield np.unique(window_hashes(words, min(size, max(1, len(words)))))
 
@@ -85,15 +85,10 @@ def _describe_sets(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, np.uint32)
         for batch in batches:
-            sets, held, waiting = [], [], 0
+            sets = []
             for shingles in shingle_sets(as_bytes(batch.column(2)), size):
                 sets.append((len(shingles), xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1, _sketch(shingles)))
-                held.append(shingles)
-                waiting += len(shingles)
-                if waiting > COUNT_CELLS:
-                    counts += _count(held)
-                    held, waiting = [], 0
-            counts += _count(held)
+                np.add.at(counts, (shingles & np.uint64(COUNT_CELLS - 1)).view(np.int64), np.uint32(1))
             columns = [pa.array([s[i] for s in sets], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.nulls(len(sets), pa.int32())], names)
         parts = [(i, zlib.compress(counts[i * CELLS_PER_ROW:(i + 1) * CELLS_PER_ROW].tobytes(), 1)) for i in range(COUNT_CELLS // CELLS_PER_ROW)]
@@ -104,11 +99,6 @@ def _describe_sets(size: int):
     return describe
 
 
-def _count(sets: list[np.ndarray]) -> np.ndarray:
-    together = np.concatenate([np.zeros(0, np.uint64), *sets])
-    return np.bincount((together & np.uint64(COUNT_CELLS - 1)).astype(np.int64), minlength=COUNT_CELLS).astype(np.uint32)
-
-
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT_HASH = "__text_hash"
+#: Texts of a batch that are held as Python objects at a time.
+TEXTS_AT_ONCE = 256
 
 
-def as_bytes(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text; null becomes empty."""
-    return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
+def as_bytes(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text; null becomes empty.
+
+    Texts are copied a few at a time, so that a worker does not hold a batch twice.
+    """
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        for value in column.slice(at, TEXTS_AT_ONCE).cast(pa.large_binary()).to_pylist():
+            yield value or b""
 
 
 BLANK = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -43,16 +50,17 @@ def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     return np.split(hashes, np.searchsorted(starts, ends)[:-1])
 
 
-def chunks(texts: list[bytes], size: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: Iterable[bytes], size: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of texts of about ``size`` bytes in all, with the number of the first."""
-    first = total = 0
+    first, total, part = 0, 0, []
     for i, text in enumerate(texts):
+        part.append(text)
         total += len(text)
         if total >= size:
-            yield first, texts[first:i + 1]
-            first, total = i + 1, 0
-    if first < len(texts):
-        yield first, texts[first:]
+            yield first, part
+            first, total, part = i + 1, 0, []
+    if part:
+        yield first, part
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Duplicate removal against plain comparisons of everything with everything."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from faultline.llm import near_duplicates, substrings
-from faultline.llm.lines import drop_repeated_lines
-from faultline.llm.near_duplicates import keep_one_of_each, link_near_duplicates
+from faultline.llm.lines import _keys_of, drop_repeated_lines
+from faultline.llm.near_duplicates import _describe_sets, keep_one_of_each, link_near_duplicates
 from faultline.llm.substrings import remove_repeated_strings
 from tests.llm.corpus import as_set, documents, lower, make_texts
 
@@ -139,3 +141,24 @@ def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (drop_repeated_lines(docs), remove_repeated_strings(docs), link_near_duplicates(docs), keep_one_of_each(docs)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("step", ["sets", "lines"])
+def test_large_batches_take_little_memory_beside_their_own(step):
+    # Made-up texts of 400 words in lines of ten.
+    texts = ["\n".join(" ".join(f"w{(i * 7919 + j * 104729) % 99991}" for j in range(k, k + 10)) for k in range(0, 400, 10)) for i in range(4000)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["id", "hash", "text"])
+    del texts
+    tracemalloc.start()
+    try:
+        if step == "sets":
+            rows = sum(len(part) for part in _describe_sets(5)(iter([batch])))
+            assert rows >= len(batch)
+        else:
+            keys = sum(map(len, _keys_of(batch.select(["text"]))))
+            assert keys == 40 * len(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < (40 << 20 if step == "sets" else 8 << 20)
